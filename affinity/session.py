@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Session key recording the work folder chosen for a local session.
+WORK_DIR_KEY = "affinity.work.dir"
+
 # Largest number of rows a computed side table may have to be broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -45,19 +48,20 @@ def build_session(app_name: str = "affinity", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``. A local-mode session without it gets a
-    fresh temporary folder, recorded in the session so later calls agree; on a
-    cluster the setting is required.
+    Taken from ``spark.checkpoint.dir`` (a launch-time setting). A local-mode
+    session without it gets a fresh temporary folder, recorded in the session
+    under ``affinity.work.dir`` so later calls agree; on a cluster the setting is
+    required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         path = tempfile.mkdtemp(prefix="affinity-work-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(path.rstrip("/") + "/rdd")
+        spark.conf.set(WORK_DIR_KEY, path)
+    if sc._jsc.sc().getCheckpointDir().isEmpty():
+        sc.setCheckpointDir(path.rstrip("/") + "/rdd")
     return path.rstrip("/")
 
 
