@@ -310,9 +310,10 @@ def mine_rules(baskets: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT, n: in
     items = frequent_items(counts, min_support).persist(level)
     item_baskets = frequent_item_baskets(with_basket_ids(baskets), items, by).persist(level)
     pairs = frequent_pairs(item_baskets, min_support, by).persist(level)
-    triples = frequent_triples(item_baskets, pairs, min_support, by)
+    triples = frequent_triples(item_baskets, pairs, min_support, by).persist(level)
     p_rules = pair_rules(pairs, items, by)
     t_rules = triple_rules(triples, pairs, by)
-    return MinedRules(counts, items, pairs, triples, p_rules, t_rules,
-                      top_rules(p_rules, n, by), top_rules(t_rules, n, by),
-                      (counts, items, item_baskets, pairs))
+    top_pairs = top_rules(p_rules, n, by).persist(level)
+    top_triples = top_rules(t_rules, n, by).persist(level)
+    return MinedRules(counts, items, pairs, triples, p_rules, t_rules, top_pairs, top_triples,
+                      (counts, items, item_baskets, pairs, triples, top_pairs, top_triples))
