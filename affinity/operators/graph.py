@@ -235,3 +235,49 @@ def sampled_recommendations(adjacency: DataFrame, k: int = DEFAULT_K, max_list:
             .select("user_id",
                     F.transform("_r", lambda r: r["candidate_id"]).alias("recommendations"),
                     F.transform("_r", lambda r: r["score"]).alias("scores")))
+
+
+def shared_owner_pairs(links: DataFrame) -> DataFrame:
+    """``(user_id, candidate_id)`` for every two different friends of one owner.
+
+    ``links`` are distinct ``(user_id = owner, friend_id)`` rows. The pairs come
+    from a self-join on the owner that is salted by a hash bucket of the
+    friend: an owner of degree d gets about sqrt(d)/16 buckets, each link is
+    copied once per bucket of the other side, and the join key
+    ``(owner, left bucket, right bucket)`` then holds ~(16 sqrt d)^2 pairs. No
+    owner's list is ever gathered into one row or one task.
+    """
+    degree = links.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
+    nb = F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("d")) / 16)).cast("int")
+    salted = (links.join(degree, "user_id")
+              .select(F.col("user_id").alias("owner"), "friend_id", nb.alias("nb"))
+              .withColumn("b", F.pmod(F.xxhash64("friend_id"), F.col("nb")).cast("int")))
+    span = F.sequence(F.lit(0), F.col("nb") - 1)
+    left = salted.select("owner", F.col("b").alias("bi"), F.explode(span).alias("bj"),
+                         F.col("friend_id").alias("user_id"))
+    right = salted.select("owner", F.explode(span).alias("bi"), F.col("b").alias("bj"),
+                          F.col("friend_id").alias("candidate_id"))
+    return (left.join(right, ["owner", "bi", "bj"])
+            .where(F.col("user_id") != F.col("candidate_id"))
+            .select("user_id", "candidate_id"))
+
+
+def recommend_from_links(links: DataFrame, k: int = DEFAULT_K, users: DataFrame | None = None) -> DataFrame:
+    """Recommendations on a graph given as distinct links ``(user_id, friend_id)``.
+
+    mutual_friends(u, c) is the number of owners linking to both; c is barred
+    for u when c links to u. With ``users``, only those members' lists are
+    built, from the owners whose links name one of them.
+    """
+    bars = links.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("candidate_id"))
+    if users is not None:
+        chosen = users.select("user_id").distinct()
+        owners = (links.join(chosen.select(F.col("user_id").alias("friend_id")), "friend_id", "left_semi")
+                  .select("user_id").distinct())
+        links = links.join(owners, "user_id", "left_semi")
+        bars = bars.join(chosen, "user_id", "left_semi")
+    pairs = shared_owner_pairs(links)
+    if users is not None:
+        pairs = pairs.join(chosen, "user_id", "left_semi")
+    counts = pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("mutual_friends"))
+    return recommendation_lists(top_candidates(counts.join(bars, ["user_id", "candidate_id"], "left_anti"), k))

@@ -105,7 +105,9 @@ def chosen_user_recs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_friends_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations on the graph taken as sets of distinct links."""
-    return graph.recommend_friends(graph.distinct_adjacency(adjacency(spark, tables_dir)), K)
+    links = (adjacency(spark, tables_dir).select("user_id", F.explode("friends").alias("friend_id"))
+             .where(F.col("user_id") != F.col("friend_id")).distinct())
+    return graph.recommend_from_links(links, K)
 
 
 def active_members(spark: SparkSession, tables_dir: str) -> DataFrame:

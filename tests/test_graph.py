@@ -139,3 +139,14 @@ def test_sampled_recommendations_exact_when_short(spark):
     g = adj(spark, F1)
     sampled = graph.sampled_recommendations(g, max_list=100).select("user_id", "recommendations")
     assert rows(sampled) == rows(graph.recommend_friends(g))
+
+
+def test_salted_links_match_lists(spark):
+    # Made-up graph with one owner of 900 distinct friends, cut into buckets.
+    lists = {1: list(range(100, 1000)), 2: [100, 101, 5], 3: [100, 2], 100: [1, 2]}
+    g = adj(spark, lists)
+    links = spark.createDataFrame([(u, f) for u, fs in lists.items() for f in fs], "user_id bigint, friend_id bigint")
+    assert rows(graph.recommend_from_links(links)) == rows(graph.recommend_friends(g))
+    users = spark.createDataFrame([(100,), (2,), (5,)], "user_id bigint")
+    assert rows(graph.recommend_from_links(links, users=users)) == rows(graph.recommend_for_users(g, users))
+    assert graph.shared_owner_pairs(links).count() == sum(len(f) * (len(f) - 1) for f in lists.values())
