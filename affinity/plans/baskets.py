@@ -269,61 +269,90 @@ def basket_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the same tables.
 # ---------------------------------------------------------------------------
 
-# Baskets with a row number; sorted occurrences of frequent items with their
-# positions; frequent pairs and their occurrences; candidate triples.
-BASKET_CTES = r"""
-tok AS (
-  SELECT row_number() OVER () AS bid, regexp_extract_all(line, '[^ \t\n\x0B\f\r]+') AS items FROM basket_lines),
-bk AS (SELECT bid, items FROM tok WHERE len(items) > 0),
-counts AS (SELECT item, count(*)::BIGINT AS support FROM (SELECT unnest(items) AS item FROM bk) GROUP BY item),
+def basket_ctes(source: str, baskets: str = "bk") -> str:
+    """The A-Priori chain over ``<baskets>(bid, g, items)`` defined by ``source``.
+
+    ``g`` is a grouping key (a constant when mining all baskets together); every
+    count, threshold and ranking is taken per ``g``.
+    """
+    return source + r""",
+counts AS (SELECT g, item, count(*)::BIGINT AS support FROM (SELECT g, unnest(items) AS item FROM BASKETS) GROUP BY ALL),
 fi AS (SELECT * FROM counts WHERE support >= 100),
-sb AS (SELECT bid, unnest(list_sort(items)) AS item, generate_subscripts(items, 1) AS pos FROM bk),
-fo AS (SELECT * FROM sb WHERE item IN (SELECT item FROM fi)),
-cp AS (SELECT a.bid, a.pos AS pa, b.pos AS pb, a.item AS item_a, b.item AS item_b
+sb AS (SELECT bid, g, unnest(list_sort(items)) AS item, generate_subscripts(items, 1) AS pos FROM BASKETS),
+fo AS (SELECT sb.* FROM sb SEMI JOIN fi USING (g, item)),
+cp AS (SELECT a.bid, a.g, a.pos AS pa, b.pos AS pb, a.item AS item_a, b.item AS item_b
        FROM fo a JOIN fo b ON a.bid = b.bid AND a.pos < b.pos),
-fp AS (SELECT item_a, item_b, count(*)::BIGINT AS support FROM cp GROUP BY ALL HAVING count(*) >= 100),
-fpo AS (SELECT cp.* FROM cp SEMI JOIN fp USING (item_a, item_b)),
-ct AS (SELECT p.item_a, p.item_b, q.item_b AS item_c
+fp AS (SELECT g, item_a, item_b, count(*)::BIGINT AS support FROM cp GROUP BY ALL HAVING count(*) >= 100),
+fpo AS (SELECT cp.* FROM cp SEMI JOIN fp USING (g, item_a, item_b)),
+ct AS (SELECT p.g, p.item_a, p.item_b, q.item_b AS item_c
        FROM fpo p JOIN fpo q ON p.bid = q.bid AND p.pb = q.pa
        JOIN fpo r ON r.bid = p.bid AND r.pa = p.pa AND r.pb = q.pb),
-ft AS (SELECT item_a, item_b, item_c, count(*)::BIGINT AS support FROM ct GROUP BY ALL HAVING count(*) >= 100),
+ft AS (SELECT g, item_a, item_b, item_c, count(*)::BIGINT AS support FROM ct GROUP BY ALL HAVING count(*) >= 100),
 pr AS (
-  SELECT r.ante || ' -> ' || r.cons AS rule, [r.ante] AS antecedent, r.cons AS consequent, r.s AS support,
+  SELECT r.g, r.ante || ' -> ' || r.cons AS rule, [r.ante] AS antecedent, r.cons AS consequent, r.s AS support,
          r.s / c.support::DOUBLE AS confidence
-  FROM (SELECT item_a AS ante, item_b AS cons, support AS s FROM fp
-        UNION SELECT item_b, item_a, support FROM fp) r JOIN counts c ON c.item = r.ante),
+  FROM (SELECT g, item_a AS ante, item_b AS cons, support AS s FROM fp
+        UNION SELECT g, item_b, item_a, support FROM fp) r JOIN counts c ON c.g = r.g AND c.item = r.ante),
 tr_all AS (
-  SELECT '(' || x || ',' || y || ')->' || z AS rule, [x, y] AS antecedent, z AS consequent, t.s AS support,
+  SELECT t.g, '(' || x || ',' || y || ')->' || z AS rule, [x, y] AS antecedent, z AS consequent, t.s AS support,
          t.s / p.support::DOUBLE AS confidence
-  FROM (SELECT item_a AS x, item_b AS y, item_c AS z, support AS s FROM ft
-        UNION SELECT item_a, item_c, item_b, support FROM ft
-        UNION SELECT item_b, item_c, item_a, support FROM ft) t
-  JOIN fp p ON p.item_a = t.x AND p.item_b = t.y),
+  FROM (SELECT g, item_a AS x, item_b AS y, item_c AS z, support AS s FROM ft
+        UNION SELECT g, item_a, item_c, item_b, support FROM ft
+        UNION SELECT g, item_b, item_c, item_a, support FROM ft) t
+  JOIN fp p ON p.g = t.g AND p.item_a = t.x AND p.item_b = t.y),
 tr AS (
   SELECT * FROM tr_all
-  QUALIFY row_number() OVER (PARTITION BY rule ORDER BY confidence DESC, support DESC, antecedent DESC,
+  QUALIFY row_number() OVER (PARTITION BY g, rule ORDER BY confidence DESC, support DESC, antecedent DESC,
                              consequent DESC) = 1),
-tpr AS (SELECT *, row_number() OVER (ORDER BY confidence DESC, rule)::BIGINT AS rank FROM pr QUALIFY rank <= 20),
-ttr AS (SELECT *, row_number() OVER (ORDER BY confidence DESC, rule)::BIGINT AS rank FROM tr QUALIFY rank <= 20)
-"""
+tpr AS (SELECT *, row_number() OVER (PARTITION BY g ORDER BY confidence DESC, rule)::BIGINT AS rank FROM pr
+        QUALIFY rank <= 20),
+ttr AS (SELECT *, row_number() OVER (PARTITION BY g ORDER BY confidence DESC, rule)::BIGINT AS rank FROM tr
+        QUALIFY rank <= 20),
+job AS (
+  SELECT g, 'item_count' AS section, item AS label, support::DOUBLE AS value,
+         row_number() OVER (PARTITION BY g ORDER BY item)::BIGINT AS rank FROM counts
+  UNION ALL SELECT g, 'pair_rule', rule, confidence, rank FROM tpr
+  UNION ALL SELECT g, 'triple_rule', rule, confidence, rank FROM ttr)
+""".replace("BASKETS", baskets)
+
+
+# Baskets of basket_lines: white-space tokens of each line, lines without any dropped.
+LINE_BASKETS = r"""
+tok AS (
+  SELECT row_number() OVER () AS bid, regexp_extract_all(line, '[^ \t\n\x0B\f\r]+') AS items FROM basket_lines),
+bk AS (SELECT bid, 0 AS g, items FROM tok WHERE len(items) > 0)"""
+
+BASKET_CTES = basket_ctes(LINE_BASKETS)
 
 READ_BASKETS_SQL = "WITH " + BASKET_CTES + "SELECT items FROM bk"
-ITEM_COUNTS_SQL = "WITH " + BASKET_CTES + "SELECT * FROM counts"
-FREQUENT_ITEMS_SQL = "WITH " + BASKET_CTES + "SELECT * FROM fi"
+ITEM_COUNTS_SQL = "WITH " + BASKET_CTES + "SELECT item, support FROM counts"
+FREQUENT_ITEMS_SQL = "WITH " + BASKET_CTES + "SELECT item, support FROM fi"
 CANDIDATE_PAIRS_SQL = "WITH " + BASKET_CTES + "SELECT item_a, item_b FROM cp"
-FREQUENT_PAIRS_SQL = "WITH " + BASKET_CTES + "SELECT * FROM fp"
-CANDIDATE_TRIPLES_SQL = "WITH " + BASKET_CTES + "SELECT * FROM ct"
-FREQUENT_TRIPLES_SQL = "WITH " + BASKET_CTES + "SELECT * FROM ft"
-PAIR_RULES_SQL = "WITH " + BASKET_CTES + "SELECT * FROM pr"
-TOP_PAIR_RULES_SQL = "WITH " + BASKET_CTES + "SELECT * FROM tpr"
-TRIPLE_RULES_SQL = "WITH " + BASKET_CTES + "SELECT * FROM tr"
-TOP_TRIPLE_RULES_SQL = "WITH " + BASKET_CTES + "SELECT * FROM ttr"
-BASKET_RULES_JOB_SQL = "WITH " + BASKET_CTES + r"""
-SELECT 'item_count' AS section, item AS label, support::DOUBLE AS value,
-       row_number() OVER (ORDER BY item)::BIGINT AS rank FROM counts
-UNION ALL SELECT 'pair_rule', rule, confidence, rank FROM tpr
-UNION ALL SELECT 'triple_rule', rule, confidence, rank FROM ttr
+FREQUENT_PAIRS_SQL = "WITH " + BASKET_CTES + "SELECT item_a, item_b, support FROM fp"
+CANDIDATE_TRIPLES_SQL = "WITH " + BASKET_CTES + "SELECT item_a, item_b, item_c FROM ct"
+FREQUENT_TRIPLES_SQL = "WITH " + BASKET_CTES + "SELECT item_a, item_b, item_c, support FROM ft"
+PAIR_RULES_SQL = "WITH " + BASKET_CTES + "SELECT * EXCLUDE (g) FROM pr"
+TOP_PAIR_RULES_SQL = "WITH " + BASKET_CTES + "SELECT * EXCLUDE (g) FROM tpr"
+TRIPLE_RULES_SQL = "WITH " + BASKET_CTES + "SELECT * EXCLUDE (g) FROM tr"
+TOP_TRIPLE_RULES_SQL = "WITH " + BASKET_CTES + "SELECT * EXCLUDE (g) FROM ttr"
+BASKET_RULES_JOB_SQL = "WITH " + BASKET_CTES + "SELECT * EXCLUDE (g) FROM job"
+
+# The same chain on baskets taken as sets of distinct items.
+SET_BASKET_CTES = basket_ctes(LINE_BASKETS + r""",
+bks AS (SELECT bid, g, list_distinct(items) AS items FROM bk)""", "bks")
+FREQUENT_ITEMSETS_TEXTBOOK_SQL = "WITH " + SET_BASKET_CTES + r"""
+SELECT 1 AS size, item AS item_a, NULL::VARCHAR AS item_b, NULL::VARCHAR AS item_c, support FROM fi
+UNION ALL SELECT 2, item_a, item_b, NULL, support FROM fp
+UNION ALL SELECT 3, item_a, item_b, item_c, support FROM ft
+"""
+TEXTBOOK_TOP_RULES_SQL = "WITH " + SET_BASKET_CTES + r"""
+SELECT 'pair' AS kind, rank, rule, antecedent, consequent, support, confidence FROM tpr
+UNION ALL SELECT 'triple', rank, rule, antecedent, consequent, support, confidence FROM ttr
 """
+CATEGORY_PAIR_RULES_SQL = "WITH " + basket_ctes(LINE_BASKETS.replace("bk AS (", "bk0 AS (") + r""",
+cat AS (SELECT bid, unnest(items) AS item FROM bk0),
+bk AS (SELECT bid, 0 AS g, list(p.category) AS items FROM cat JOIN products p USING (item) GROUP BY bid)""") + \
+    "SELECT * EXCLUDE (g) FROM tpr"
 ITEM_COUNT_LINES_SQL = ("WITH " + BASKET_CTES + "SELECT row_number() OVER (ORDER BY item)::BIGINT AS position, "
                         "item || chr(9) || support::VARCHAR AS line FROM counts")
 BASKET_SIZE_STATS_SQL = ("WITH " + BASKET_CTES + "SELECT len(items)::BIGINT AS m, count(*)::BIGINT AS baskets, "

@@ -228,3 +228,59 @@ SELECT ids.id AS user_id, coalesce(owned_rows, 0)::BIGINT AS owned_rows,
        coalesce(listed_by, 0)::BIGINT AS listed_by, coalesce(two_hop_paths, 0)::BIGINT AS two_hop_paths
 FROM ids LEFT JOIN owned USING (id) LEFT JOIN df USING (id) LEFT JOIN lb USING (id)
 """
+
+# Friend graph as distinct links (owner, friend), self links removed.
+DISTINCT_CTES = r""",
+dlinks AS (SELECT DISTINCT owner AS user_id, id AS friend_id FROM entries WHERE owner <> id),
+dpairs AS (SELECT a.friend_id AS user_id, b.friend_id AS candidate_id, count(*) AS n
+           FROM dlinks a JOIN dlinks b ON a.user_id = b.user_id AND a.friend_id <> b.friend_id GROUP BY ALL),
+dcands AS (SELECT p.* FROM dpairs p ANTI JOIN dlinks l ON l.user_id = p.candidate_id AND l.friend_id = p.user_id),
+dtop AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, candidate_id) AS rank
+         FROM dcands QUALIFY rank <= 10)
+"""
+RECOMMEND_FRIENDS_DISTINCT_SQL = ("WITH " + ADJACENCY_CTES + DISTINCT_CTES +
+                                  "SELECT user_id, list(candidate_id ORDER BY rank) AS recommendations "
+                                  "FROM dtop GROUP BY user_id")
+FRIEND_RECS_HEAP_JOB_SQL = "WITH " + ADJACENCY_CTES + r""",
+scored AS (
+  SELECT user_id, candidate_id, mutual_friends AS score FROM candidates
+  UNION ALL SELECT user_id, candidate_id, -1 FROM known),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, candidate_id::VARCHAR DESC) AS rank
+  FROM scored QUALIFY rank <= 10)
+SELECT user_id, user_id::VARCHAR || chr(9) || string_agg(candidate_id::VARCHAR || ' ', '' ORDER BY rank) AS line
+FROM ranked GROUP BY user_id
+"""
+RECOMMEND_ACTIVE_ONLY_SQL = r"""
+WITH fields AS (
+  SELECT regexp_extract_all(line, '[^ \t\n\x0B\f\r]+') AS f FROM adjacency_lines),
+parsed AS (
+  SELECT CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS user_id,
+         list_filter(list_transform(string_split(f[2], ','),
+                     lambda x: CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN TRY_CAST(x AS BIGINT) END),
+                     lambda x: x IS NOT NULL) AS friends
+  FROM fields WHERE len(f) >= 2),
+active AS (SELECT member_id FROM members WHERE status = 'active'),
+adj0 AS (SELECT row_number() OVER () AS rid, user_id, friends FROM parsed
+         WHERE user_id IS NOT NULL AND len(friends) > 0 AND user_id IN (SELECT member_id FROM active)),
+e0 AS (SELECT rid, user_id AS owner, unnest(friends) AS id, generate_subscripts(friends, 1) AS pos FROM adj0),
+entries AS (SELECT * FROM e0 WHERE id IN (SELECT member_id FROM active)),
+known AS (SELECT DISTINCT id AS user_id, owner AS candidate_id FROM entries),
+pairs AS (SELECT a.id AS user_id, b.id AS candidate_id FROM entries a JOIN entries b ON a.rid = b.rid AND a.pos <> b.pos),
+counts AS (SELECT user_id, candidate_id, count(*) AS mutual_friends FROM pairs GROUP BY ALL),
+candidates AS (SELECT c.* FROM counts c ANTI JOIN known k USING (user_id, candidate_id)),
+top AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY mutual_friends DESC, candidate_id) AS rank
+        FROM candidates QUALIFY rank <= 10)
+SELECT user_id, list(candidate_id ORDER BY rank) AS recommendations FROM top GROUP BY user_id
+"""
+ADJACENCY_QUARANTINE_SQL = r"""
+WITH f AS (SELECT line, regexp_extract_all(line, '[^ \t\n\x0B\f\r]+') AS f FROM adjacency_lines),
+p AS (SELECT line, f, CASE WHEN len(f) >= 2 THEN string_split(f[2], ',') END AS pieces FROM f),
+c AS (SELECT line, f,
+             len(list_filter(pieces, lambda x: regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL)) AS n_ids,
+             len(list_filter(pieces, lambda x: x <> '')) AS n_nonempty FROM p)
+SELECT line, CASE WHEN len(f) = 0 THEN 'blank' WHEN len(f) = 1 THEN 'one_field'
+                  WHEN NOT (regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL) THEN 'bad_owner'
+                  WHEN n_ids = 0 THEN 'no_friends' WHEN n_nonempty > n_ids THEN 'bad_id' END AS reason
+FROM c WHERE reason IS NOT NULL
+"""
