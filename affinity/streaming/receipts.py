@@ -25,6 +25,7 @@ ITEM_SCHEMA = "item string, support bigint"
 PAIR_SCHEMA = "item_a string, item_b string, support bigint"
 DAILY_SCHEMA = "day date, item string, support bigint"
 DAYS_SCHEMA = "day date, closed boolean"
+ALL_TABLES = frozenset({"items", "pairs", "daily", "top_rules"})
 RULE_SCHEMA = ("rule string, antecedent array<string>, consequent string, support bigint, confidence double, "
                "rank bigint")
 
@@ -61,6 +62,8 @@ class ReceiptTotals:
     daily: SnapshotTable
     days: SnapshotTable
     top_rules: SnapshotTable
+    done: BatchLog
+    spark: SparkSession
 
     @classmethod
     def at(cls, spark: SparkSession, base: str) -> "ReceiptTotals":
@@ -69,14 +72,21 @@ class ReceiptTotals:
                    SnapshotTable(spark, f"{base}/pairs", PAIR_SCHEMA),
                    SnapshotTable(spark, f"{base}/daily", DAILY_SCHEMA),
                    SnapshotTable(spark, f"{base}/days", DAYS_SCHEMA),
-                   SnapshotTable(spark, f"{base}/top_rules", RULE_SCHEMA))
+                   SnapshotTable(spark, f"{base}/top_rules", RULE_SCHEMA),
+                   BatchLog(spark, f"{base}/done", "batch bigint"),
+                   spark)
 
     def committed(self, batch_id: int) -> bool:
         """Whether ``batch_id`` has been merged completely."""
-        return batch_id in self.top_rules.versions()
+        return batch_id in self.done.batches()
 
-    def merge(self, batch: DataFrame, batch_id: int, min_support: int = 100, n: int = 20) -> None:
-        """Merge one batch of uploads; idempotent for a given ``batch_id``."""
+    def merge(self, batch: DataFrame, batch_id: int, min_support: int = 100, n: int = 20,
+              tables: frozenset[str] = ALL_TABLES) -> None:
+        """Merge one batch of uploads; idempotent for a given ``batch_id``.
+
+        ``tables`` names the totals to maintain (``items``, ``pairs``, ``daily``,
+        ``top_rules``); the ledger of seen receipts is always kept.
+        """
         seen = self.ledger.read(before=batch_id).select("receipt_id")
         new = (rc.first_arrivals(batch).join(seen, "receipt_id", "left_anti")
                .persist(StorageLevel.MEMORY_AND_DISK))
@@ -84,31 +94,37 @@ class ReceiptTotals:
         items = F.filter("items", lambda x: x.isNotNull())
         baskets = (new.select("checkout_at", "ingested_at", items.alias("items"))
                    .where(F.col("items").isNotNull() & (F.size("items") > 0)))
-        self.items.commit(batch_id, _add_counts(self.items.read(before=batch_id), ops.item_counts(baskets), ["item"]))
-        pair_inc = all_pairs(baskets).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
-        self.pairs.commit(batch_id, _add_counts(self.pairs.read(before=batch_id), pair_inc, ["item_a", "item_b"]))
-        on_time = baskets.where(~rc.is_late(F.col("checkout_at"), F.col("ingested_at")))
-        day_inc = ops.item_counts(on_time.select(F.to_date("checkout_at").alias("day"), "items"), ["day"])
-        daily = _add_counts(self.daily.read(before=batch_id), day_inc, ["day", "item"])
-        self.daily.commit(batch_id, daily)
-        last = self.ledger.read().agg(F.max("ingested_at")).first()[0]
-        close_at = F.to_timestamp(F.date_add("day", 1)) + F.expr("INTERVAL 48 HOURS")
-        closed = (F.lit(last) > close_at) if last is not None else F.lit(False)
-        days = self.daily.read().select("day").distinct().select("day", closed.alias("closed"))
-        self.days.commit(batch_id, days)
-        freq_pairs = frequent_pairs_from_totals(self.items.read(), self.pairs.read(), min_support)
-        rules = ops.pair_rules(freq_pairs, self.items.read().where(F.col("support") >= min_support))
-        self.top_rules.commit(batch_id, ops.top_rules(rules, n))
+        if "items" in tables or "top_rules" in tables:
+            increments = ops.item_counts(baskets)
+            self.items.commit(batch_id, _add_counts(self.items.read(before=batch_id), increments, ["item"]))
+        if "pairs" in tables or "top_rules" in tables:
+            pair_inc = all_pairs(baskets).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
+            self.pairs.commit(batch_id, _add_counts(self.pairs.read(before=batch_id), pair_inc, ["item_a", "item_b"]))
+        if "daily" in tables:
+            on_time = baskets.where(~rc.is_late(F.col("checkout_at"), F.col("ingested_at")))
+            day_inc = ops.item_counts(on_time.select(F.to_date("checkout_at").alias("day"), "items"), ["day"])
+            self.daily.commit(batch_id, _add_counts(self.daily.read(before=batch_id), day_inc, ["day", "item"]))
+            last = self.ledger.read().agg(F.max("ingested_at")).first()[0]
+            close_at = F.to_timestamp(F.date_add("day", 1)) + F.expr("INTERVAL 48 HOURS")
+            closed = (F.lit(last) > close_at) if last is not None else F.lit(False)
+            self.days.commit(batch_id, self.daily.read().select("day").distinct().select("day", closed.alias("closed")))
+        if "top_rules" in tables:
+            items = self.items.read()
+            freq_pairs = frequent_pairs_from_totals(items, self.pairs.read(), min_support)
+            rules = ops.pair_rules(freq_pairs, items.where(F.col("support") >= min_support))
+            self.top_rules.commit(batch_id, ops.top_rules(rules, n))
+        self.done.append(batch_id, self.spark.createDataFrame([(batch_id,)], "batch bigint"))
         new.unpersist()
 
 
 def maintain_receipt_totals(spark: SparkSession, receipts: DataFrame, base: str,
-                            min_support: int = 100, n: int = 20) -> ReceiptTotals:
-    """Run a receipt stream to the end, updating the totals after every batch."""
+                            min_support: int = 100, n: int = 20,
+                            tables: frozenset[str] = ALL_TABLES) -> ReceiptTotals:
+    """Run a receipt stream to the end, updating the named totals after every batch."""
     totals = ReceiptTotals.at(spark, base)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        totals.merge(batch, batch_id, min_support, n)
+        totals.merge(batch, batch_id, min_support, n, tables)
 
     run_to_completion(receipts, process, f"{base}/checkpoint")
     return totals
