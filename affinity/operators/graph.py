@@ -37,34 +37,69 @@ def _expansion_partitions(adjacency: DataFrame) -> int:
     return int(adjacency.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def two_hop_pairs(adjacency: DataFrame) -> DataFrame:
-    """Every ordered pair of different positions within one friend list.
+def _spread_blocks(adjacency: DataFrame, min_size: int) -> DataFrame:
+    """Block pairs of every list, hash-spread over a fixed number of tasks.
 
-    A list of d ids gives exactly d(d-1) rows ``(user_id = friends[i],
-    candidate_id = friends[j])``; repeats are the result. Long lists are cut into
-    blocks and the block pairs are hash-spread over a fixed number of tasks
-    before expansion, so one hub list never expands inside a single task.
+    A list of d ids is cut into nb ~ sqrt(d)/16 blocks; each of the nb^2 block
+    pairs becomes one row ``(owner, left, right, diagonal)``. The repartition has
+    an explicit partition count, so adaptive execution does not merge the
+    (small) block rows back into a few tasks before they expand.
     """
     nb = _blocks_per_side()
-    size = F.size("friends")
-    block_len = F.ceil(size / nb).cast("int")
+    block_len = F.ceil(F.size("friends") / nb).cast("int")
     blocks = (adjacency
-              .where(F.size("friends") >= 2)
+              .where(F.size("friends") >= min_size)
               .select("user_id", "friends", nb.alias("nb"), block_len.alias("bl"))
               .withColumn("bi", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
               .withColumn("bj", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
-              .select(F.slice("friends", F.col("bi") * F.col("bl") + 1, F.col("bl")).alias("left"),
+              .select(F.col("user_id").alias("owner"),
+                      F.slice("friends", F.col("bi") * F.col("bl") + 1, F.col("bl")).alias("left"),
                       F.slice("friends", F.col("bj") * F.col("bl") + 1, F.col("bl")).alias("right"),
                       (F.col("bi") == F.col("bj")).alias("diagonal"),
                       F.xxhash64("user_id", "bi", "bj", "friends").alias("spread")))
-    spread = blocks.repartition(_expansion_partitions(adjacency), "spread").drop("spread")
-    return (spread
+    return blocks.repartition(_expansion_partitions(adjacency), "spread").drop("spread")
+
+
+def two_hop_pairs(adjacency: DataFrame) -> DataFrame:
+    """Every ordered pair of different positions within one friend list.
+
+    A list of d ids gives exactly d(d-1) rows ``(user_id = friends[i],
+    candidate_id = friends[j])``; repeats are the result. Long lists are cut into
+    blocks and the block pairs are spread over tasks before expansion, so one
+    hub list never expands inside a single task.
+    """
+    return (_spread_blocks(adjacency, 2)
             .select("right", "diagonal", F.posexplode("left").alias("i", "user_id"))
             .select("i", "user_id", "diagonal", F.posexplode("right").alias("j", "candidate_id"))
             .where(~F.col("diagonal") | (F.col("i") != F.col("j")))
             .select("user_id", "candidate_id"))
 
 
+def pair_link_counts(adjacency: DataFrame) -> DataFrame:
+    """``(user_id, candidate_id, mutual_friends, linked)`` from a single scan.
+
+    One generator emits both the two-hop pairs (weight 1) and the links
+    ``(listed friend, owner)`` (weight 0, flagged): every diagonal block pair
+    appends its owner to the right-hand block, so each listed position meets
+    the owner exactly once. One aggregation keyed by the pair, partial on the
+    map side, then gives the shared-friend count and whether the pair is
+    barred, with no second scan and no separate anti join.
+    """
+    blocks = _spread_blocks(adjacency, 1)
+    right = F.when(F.col("diagonal"), F.concat("right", F.array("owner"))).otherwise(F.col("right"))
+    rows = (blocks
+            .select(right.alias("right"), F.size("right").alias("n_right"), "diagonal",
+                    F.posexplode("left").alias("i", "user_id"))
+            .select("i", "user_id", "diagonal", "n_right", F.posexplode("right").alias("j", "candidate_id")))
+    link = F.col("diagonal") & (F.col("j") == F.col("n_right"))
+    return (rows
+            .where(link | ~F.col("diagonal") | (F.col("i") != F.col("j")))
+            .select("user_id", "candidate_id", link.alias("link"))
+            .groupBy("user_id", "candidate_id")
+            .agg(F.sum(F.when(F.col("link"), 0).otherwise(1)).cast("bigint").alias("mutual_friends"),
+                 F.max("link").alias("linked")))
+
+
 def mutual_friend_counts(adjacency: DataFrame) -> DataFrame:
     """``(user_id, candidate_id, mutual_friends)`` for every pair seen in a list.
 
@@ -78,8 +113,9 @@ def mutual_friend_counts(adjacency: DataFrame) -> DataFrame:
 
 def friend_candidates(adjacency: DataFrame) -> DataFrame:
     """Mutual-friend counts of the pairs that are not already linked."""
-    return mutual_friend_counts(adjacency).join(known_links(adjacency),
-                                                ["user_id", "candidate_id"], "left_anti")
+    return (pair_link_counts(adjacency)
+            .where((F.col("mutual_friends") > 0) & ~F.col("linked"))
+            .select("user_id", "candidate_id", "mutual_friends"))
 
 
 def top_by_user(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -107,9 +143,10 @@ def top_candidates_with_known(adjacency: DataFrame, k: int = DEFAULT_K) -> DataF
 
     Ties fall by the candidate id's decimal text, descending in character order.
     """
-    scored = (friend_candidates(adjacency)
-              .select("user_id", "candidate_id", F.col("mutual_friends").alias("score"))
-              .unionByName(known_links(adjacency).withColumn("score", F.lit(-1).cast("bigint"))))
+    score = F.when(F.col("linked"), F.lit(-1).cast("bigint")).otherwise(F.col("mutual_friends"))
+    scored = (pair_link_counts(adjacency)
+              .where(F.col("linked") | (F.col("mutual_friends") > 0))
+              .select("user_id", "candidate_id", score.alias("score")))
     return top_by_user(scored, [F.desc("score"), F.desc(F.col("candidate_id").cast("string"))], k)
 
 

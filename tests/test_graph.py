@@ -150,3 +150,13 @@ def test_salted_links_match_lists(spark):
     users = spark.createDataFrame([(100,), (2,), (5,)], "user_id bigint")
     assert rows(graph.recommend_from_links(links, users=users)) == rows(graph.recommend_for_users(g, users))
     assert graph.shared_owner_pairs(links).count() == sum(len(f) * (len(f) - 1) for f in lists.values())
+
+
+def test_single_pass_links_and_counts(spark):
+    # Made-up lists: a long one cut into blocks, an owner listing itself, repeats.
+    lists = [(7, [(i * 37) % 700 for i in range(700)]), (3, [3, 4, 4]), (4, [3]), (5, [9])]
+    g = adj(spark, lists)
+    plc = graph.pair_link_counts(g)
+    assert rows(plc.where("linked").select("user_id", "candidate_id")) == rows(graph.known_links(g))
+    counts = {(r[0], r[1]): r[2] for r in plc.where("mutual_friends > 0").collect()}
+    assert counts == dict(brute_counts(lists))

@@ -34,3 +34,9 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_triples_join_on_basket_positions(spark, data_root):
     text = plan(baskets.candidate_triples(spark, os.path.join(data_root, "sf0.001")))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_friend_job_scans_its_input_once(spark, data_root):
+    text = plan(friends.recommend_friends(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("FileScan parquet") == 1
+    assert "LeftAnti" not in text
