@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from affinity.session import checked_broadcast
+from affinity.session import checked_broadcast, small_enough_to_broadcast
 
 DEFAULT_MIN_SUPPORT = 100
 DEFAULT_TOP_N = 20
@@ -160,8 +160,43 @@ def _pairs_as_itemsets(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     return pairs.select(*_cols(by), F.array("item_a", "item_b").alias("itemset"), "support")
 
 
+def _triples_in_row(item_baskets: DataFrame, pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Triples generated inside each basket row, checked against broadcast pairs.
+
+    Each frequent position pair (i, j) is extended by every k > j of the same
+    row, and the sub-pairs (j, k) and (i, k) are probed in the broadcast pair
+    table: no shuffle at all. Only used when the frequent pairs are few.
+    """
+    keys = _cols(by)
+    ab = F.broadcast(pairs.select(*keys, F.col("item_a").alias("a"), F.col("item_b").alias("b")))
+    bc = F.broadcast(pairs.select(*keys, F.col("item_a").alias("b"), F.col("item_b").alias("c")))
+    ac = F.broadcast(pairs.select(*keys, F.col("item_a").alias("a"), F.col("item_b").alias("c")))
+
+    def after(p: str) -> Column:
+        return F.slice("items", F.col(p) + 2, F.size("items") - F.col(p) - 1)
+
+    first = (item_baskets
+             .select("basket_id", *keys, "items", F.posexplode("items").alias("i", "a"))
+             .select("basket_id", *keys, "items", "i", "a", F.posexplode(after("i")).alias("d", "b"))
+             .withColumn("j", F.col("i") + F.col("d") + 1)
+             .join(ab, keys + ["a", "b"], "left_semi"))
+    third = (first.select("basket_id", *keys, "i", "j", "a", "b", F.posexplode(after("j")).alias("e", "c"))
+             .join(bc, keys + ["b", "c"], "left_semi")
+             .join(ac, keys + ["a", "c"], "left_semi"))
+    return third.select("basket_id", *keys,
+                        F.array("i", "j", F.col("j") + F.col("e") + 1).alias("pos"),
+                        F.array("a", "b", "c").alias("itemset"))
+
+
 def triple_candidates(item_baskets: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Position triples whose three sub-pairs are frequent, as occurrences."""
+    """Position triples whose three sub-pairs are frequent, as occurrences.
+
+    With a proven-small pair table the triples are built in-row against the
+    broadcast pairs; otherwise frequent pair occurrences are joined on
+    (basket, positions), which never makes a popular pair a hot key.
+    """
+    if small_enough_to_broadcast(pairs):
+        return _triples_in_row(item_baskets, pairs, by)
     occ2 = keep_frequent(pair_occurrences(item_baskets, by), _pairs_as_itemsets(pairs, by), by)
     return extend_occurrences(occ2, 3, by)
 

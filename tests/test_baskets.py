@@ -143,3 +143,16 @@ def test_invalid_parameters(spark):
         ops.mine_rules(b, min_support=0)
     with pytest.raises(ValueError):
         ops.top_rules(ops.mine_rules(b, 2).pair_rules, 0)
+
+
+def test_triple_paths_agree(spark):
+    # Made-up baskets with repeats; the in-row path (broadcast pairs) and the
+    # position-join path must give the same occurrences.
+    lines = ["a b b c d", "a b c c", "b c d d d", "a a b c d"] * 10
+    b = make(spark, lines)
+    items = ops.frequent_items(ops.item_counts(b), 5)
+    ib = ops.frequent_item_baskets(ops.with_basket_ids(b), items)
+    pairs = ops.frequent_pairs(ib, 5)
+    in_row = ops._triples_in_row(ib, pairs, [])
+    joined = ops.extend_occurrences(ops.keep_frequent(ops.pair_occurrences(ib), ops._pairs_as_itemsets(pairs, []), []), 3)
+    assert rows(in_row, "basket_id", "pos", "itemset") == rows(joined, "basket_id", "pos", "itemset")
