@@ -75,7 +75,7 @@ def two_hop_pairs(adjacency: DataFrame) -> DataFrame:
             .select("user_id", "candidate_id"))
 
 
-def pair_link_counts(adjacency: DataFrame) -> DataFrame:
+def pair_link_counts(adjacency: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """``(user_id, candidate_id, mutual_friends, linked)`` from a single scan.
 
     One generator emits both the two-hop pairs (weight 1) and the links
@@ -83,7 +83,8 @@ def pair_link_counts(adjacency: DataFrame) -> DataFrame:
     appends its owner to the right-hand block, so each listed position meets
     the owner exactly once. One aggregation keyed by the pair, partial on the
     map side, then gives the shared-friend count and whether the pair is
-    barred, with no second scan and no separate anti join.
+    barred, with no second scan and no separate anti join. ``users`` (distinct
+    ``user_id``) restricts the generated rows before they are aggregated.
     """
     blocks = _spread_blocks(adjacency, 1)
     right = F.when(F.col("diagonal"), F.concat("right", F.array("owner"))).otherwise(F.col("right"))
@@ -92,10 +93,11 @@ def pair_link_counts(adjacency: DataFrame) -> DataFrame:
                     F.posexplode("left").alias("i", "user_id"))
             .select("i", "user_id", "diagonal", "n_right", F.posexplode("right").alias("j", "candidate_id")))
     link = F.col("diagonal") & (F.col("j") == F.col("n_right"))
-    return (rows
-            .where(link | ~F.col("diagonal") | (F.col("i") != F.col("j")))
-            .select("user_id", "candidate_id", link.alias("link"))
-            .groupBy("user_id", "candidate_id")
+    kept = (rows.where(link | ~F.col("diagonal") | (F.col("i") != F.col("j")))
+            .select("user_id", "candidate_id", link.alias("link")))
+    if users is not None:
+        kept = kept.join(users, "user_id", "left_semi")
+    return (kept.groupBy("user_id", "candidate_id")
             .agg(F.sum(F.when(F.col("link"), 0).otherwise(1)).cast("bigint").alias("mutual_friends"),
                  F.max("link").alias("linked")))
 
@@ -167,15 +169,15 @@ def recommend_friends(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 def recommend_for_users(adjacency: DataFrame, users: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Recommendations for the distinct ``user_id`` values of ``users`` only.
 
-    Counts and bars come from the whole graph. The chosen users are applied as a
-    semi join on the two-hop pairs' first member, before the count, so only
-    their pairs are aggregated.
+    Counts and bars come from the whole graph. The chosen users filter the
+    generated rows by a semi join before the pair aggregation, so only their
+    pairs are shuffled and counted.
     """
     chosen = users.select("user_id").distinct()
-    pairs = two_hop_pairs(adjacency).join(chosen, "user_id", "left_semi")
-    counts = pairs.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("mutual_friends"))
-    bars = known_links(adjacency).join(chosen, "user_id", "left_semi")
-    return recommendation_lists(top_candidates(counts.join(bars, ["user_id", "candidate_id"], "left_anti"), k))
+    counts = pair_link_counts(adjacency, chosen)
+    candidates = (counts.where((F.col("mutual_friends") > 0) & ~F.col("linked"))
+                  .select("user_id", "candidate_id", "mutual_friends"))
+    return recommendation_lists(top_candidates(candidates, k))
 
 
 def distinct_adjacency(adjacency: DataFrame) -> DataFrame:
