@@ -125,3 +125,13 @@ def test_receipt_totals_over_batches(spark, tmp_path):
     daily = ops.item_counts(on_time.select(F.to_date("checkout_at").alias("day"),
                                            F.filter("items", lambda x: x.isNotNull()).alias("items")), ["day"])
     assert rows(totals.daily.read()) == rows(daily)
+
+
+def test_snapshot_replay_reads_one_finished_attempt(spark, tmp_path):
+    from affinity.streaming.tables import SnapshotTable
+    table = SnapshotTable(spark, str(tmp_path / "t"), "k bigint, n bigint")
+    table.commit(0, spark.createDataFrame([(1, 1)], "k bigint, n bigint"))
+    table.commit(1, spark.createDataFrame([(1, 2)], "k bigint, n bigint"))
+    table.commit(1, spark.createDataFrame([(1, 2)], "k bigint, n bigint"))
+    assert table.versions() == [0, 1]
+    assert rows(table.read()) == [(1, 2)] and rows(table.read(before=1)) == [(1, 1)]
