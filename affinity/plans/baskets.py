@@ -266,7 +266,7 @@ def basket_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the same tables.
+# Expected-result SQL (DuckDB dialect) over the same tables.
 # ---------------------------------------------------------------------------
 
 def basket_ctes(source: str, baskets: str = "bk") -> str:

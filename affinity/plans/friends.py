@@ -152,7 +152,7 @@ def hub_sampled_recommendations(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the same tables, registered as views under
+# Expected-result SQL (DuckDB dialect) over the same tables, registered as views under
 # their names. The tests compare each query with its statement.
 # ---------------------------------------------------------------------------
 
