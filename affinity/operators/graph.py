@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from affinity.session import checked_broadcast
+
 DEFAULT_K = 10
 
 # A list of d ids is cut into about sqrt(d)/16 blocks per side, so a block pair
@@ -194,10 +196,12 @@ def keep_members(adjacency: DataFrame, members: DataFrame) -> DataFrame:
 
     Order and repeats of the kept ids stay; rows left with no friend vanish.
     Lists are exploded with their positions, filtered by semi join and put back
-    together per row, so no list is shipped whole to a member lookup.
+    together per row, so no list is shipped whole to a member lookup. The
+    member ids are broadcast when proven few, so an id listed everywhere is no
+    hot join key.
     """
-    ids = members.select(F.col("user_id").alias("id")).distinct()
-    rows = (adjacency.join(members.select("user_id").distinct(), "user_id", "left_semi")
+    ids = checked_broadcast(members.select(F.col("user_id").alias("id")).distinct())
+    rows = (adjacency.join(checked_broadcast(members.select("user_id").distinct()), "user_id", "left_semi")
             .withColumn("row_id", F.monotonically_increasing_id()))
     entries = (rows.select("row_id", "user_id", F.posexplode("friends").alias("pos", "id"))
                .join(ids, "id", "left_semi"))

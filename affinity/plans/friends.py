@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators import graph
-from affinity.session import fresh_path
+from affinity.session import checked_broadcast, fresh_path
 from affinity.sources import adjacency as adjacency_text
 from affinity.sources import sinks
 from affinity.sources.tables import read_lines, read_table
@@ -127,7 +127,7 @@ def recommendation_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     top = graph.top_candidates(graph.friend_candidates(adjacency(spark, tables_dir)), K)
     members = read_table(spark, tables_dir, "members").select(
         F.col("member_id").alias("candidate_id"), "handle", "display_name")
-    return (top.join(members, "candidate_id", "left")
+    return (top.join(checked_broadcast(members), "candidate_id", "left")
             .select("user_id", "rank", "candidate_id", "mutual_friends", "handle", "display_name"))
 
 
