@@ -156,3 +156,19 @@ def test_triple_paths_agree(spark):
     in_row = ops._triples_in_row(ib, pairs, [])
     joined = ops.extend_occurrences(ops.keep_frequent(ops.pair_occurrences(ib), ops._pairs_as_itemsets(pairs, []), []), 3)
     assert rows(in_row, "basket_id", "pos", "itemset") == rows(joined, "basket_id", "pos", "itemset")
+
+
+def test_all_sizes_paths_agree(spark):
+    # Made-up baskets with repeats so that level 4 is reached.
+    lines = ["a b b c d", "a b c c d", "b c d d a", "a a b c d"] * 6
+    b = make(spark, lines)
+    items = ops.frequent_items(ops.item_counts(b), 5)
+    ib = ops.frequent_item_baskets(ops.with_basket_ids(b), items)
+    pairs = ops.count_itemsets(ops.pair_occurrences(ib), 5)
+    occ2 = ops.keep_frequent(ops.pair_occurrences(ib), pairs)
+    triples = ops.count_itemsets(ops.extend_occurrences(occ2, 3), 5)
+    occ3 = ops.keep_frequent(ops.extend_occurrences(occ2, 3), triples)
+    joined4 = ops.extend_occurrences(occ3, 4)
+    in_row4 = itemsets.occurrences_in_row(ib, {2: pairs, 3: triples}, 4)
+    assert rows(in_row4, "basket_id", "pos", "itemset") == rows(joined4, "basket_id", "pos", "itemset")
+    assert in_row4.count() > 0
