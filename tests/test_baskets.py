@@ -160,7 +160,7 @@ def test_triple_paths_agree(spark):
 
 def test_all_sizes_paths_agree(spark):
     # Made-up baskets with repeats so that level 4 is reached.
-    lines = ["a b b c d", "a b c c d", "b c d d a", "a a b c d"] * 6
+    lines = ["a b b c d", "a b c c d", "b c d d a", "a a b c d"] * 6 + ["a b c e", "a b d e", "a c d e", "b c d e"] * 2
     b = make(spark, lines)
     items = ops.frequent_items(ops.item_counts(b), 5)
     ib = ops.frequent_item_baskets(ops.with_basket_ids(b), items)
