@@ -9,6 +9,7 @@ count), and ``c`` is barred for ``u`` exactly when some row owned by ``c`` lists
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -310,8 +311,11 @@ def recommend_from_links(links: DataFrame, k: int = DEFAULT_K, users: DataFrame
 
     mutual_friends(u, c) is the number of owners linking to both; c is barred
     for u when c links to u. With ``users``, only those members' lists are
-    built, from the owners whose links name one of them.
+    built, from the owners whose links name one of them. The links feed the
+    degree count, both sides of the salted join and the bars, so they are
+    persisted once (memory, spilling to disk) rather than recomputed per use.
     """
+    links = links.select("user_id", "friend_id").persist(StorageLevel.MEMORY_AND_DISK)
     bars = links.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("candidate_id"))
     if users is not None:
         chosen = users.select("user_id").distinct()
