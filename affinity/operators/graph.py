@@ -17,11 +17,11 @@ from affinity.session import checked_broadcast
 
 DEFAULT_K = 10
 
-# A list of d ids is cut into about sqrt(d)/16 blocks per side, so a block pair
-# yields ~(16 sqrt d)^2 = 256 d pairs and the d^2 pairs of a hub list spread over
-# ~d/256 tasks. Lists up to 256 ids stay in one block.
+# A list of d ids is cut into about sqrt(d)/8 blocks per side, so a block pair
+# yields ~(8 sqrt d)^2 = 64 d pairs and the d^2 pairs of a hub list spread over
+# ~d/64 tasks. Lists up to 64 ids stay in one block.
 def _blocks_per_side() -> Column:
-    return F.greatest(F.lit(1), F.ceil(F.sqrt(F.size("friends")) / 16)).cast("int")
+    return F.greatest(F.lit(1), F.ceil(F.sqrt(F.size("friends")) / 8)).cast("int")
 
 
 def _check_k(k: int) -> None:
@@ -43,7 +43,7 @@ def _expansion_partitions(adjacency: DataFrame) -> int:
 def _spread_blocks(adjacency: DataFrame, min_size: int) -> DataFrame:
     """Block pairs of every list, hash-spread over a fixed number of tasks.
 
-    A list of d ids is cut into nb ~ sqrt(d)/16 blocks; each of the nb^2 block
+    A list of d ids is cut into nb ~ sqrt(d)/8 blocks; each of the nb^2 block
     pairs becomes one row ``(owner, left, right, diagonal)``. The repartition has
     an explicit partition count, so adaptive execution does not merge the
     (small) block rows back into a few tasks before they expand.
@@ -286,13 +286,13 @@ def shared_owner_pairs(links: DataFrame) -> DataFrame:
 
     ``links`` are distinct ``(user_id = owner, friend_id)`` rows. The pairs come
     from a self-join on the owner that is salted by a hash bucket of the
-    friend: an owner of degree d gets about sqrt(d)/16 buckets, each link is
+    friend: an owner of degree d gets about sqrt(d)/8 buckets, each link is
     copied once per bucket of the other side, and the join key
-    ``(owner, left bucket, right bucket)`` then holds ~(16 sqrt d)^2 pairs. No
+    ``(owner, left bucket, right bucket)`` then holds ~(8 sqrt d)^2 pairs. No
     owner's list is ever gathered into one row or one task.
     """
     degree = links.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
-    nb = F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("d")) / 16)).cast("int")
+    nb = F.greatest(F.lit(1), F.ceil(F.sqrt(F.col("d")) / 8)).cast("int")
     salted = (links.join(degree, "user_id")
               .select(F.col("user_id").alias("owner"), "friend_id", nb.alias("nb"))
               .withColumn("b", F.pmod(F.xxhash64("friend_id"), F.col("nb")).cast("int")))
