@@ -87,9 +87,14 @@ class ReceiptTotals:
         ``tables`` names the totals to maintain (``items``, ``pairs``, ``daily``,
         ``top_rules``); the ledger of seen receipts is always kept.
         """
-        seen = self.ledger.read(before=batch_id).select("receipt_id")
-        new = (rc.first_arrivals(batch).join(seen, "receipt_id", "left_anti")
-               .persist(StorageLevel.MEMORY_AND_DISK))
+        first = rc.first_arrivals(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        low, high = first.agg(F.min("receipt_id"), F.max("receipt_id")).first()
+        # Only ledger rows inside the batch's id range can match; the range is
+        # pushed to the Parquet scan, whose statistics skip files of other ids.
+        seen = (self.ledger.read(before=batch_id).select("receipt_id")
+                .where(F.col("receipt_id").between(low, high)) if low is not None
+                else self.ledger.read(before=batch_id).select("receipt_id"))
+        new = first.join(seen, "receipt_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         self.ledger.append(batch_id, new.select("receipt_id", "ingested_at"))
         items = F.filter("items", lambda x: x.isNotNull())
         baskets = (new.select("checkout_at", "ingested_at", items.alias("items"))
@@ -115,6 +120,7 @@ class ReceiptTotals:
             self.top_rules.commit(batch_id, ops.top_rules(rules, n))
         self.done.append(batch_id, self.spark.createDataFrame([(batch_id,)], "batch bigint"))
         new.unpersist()
+        first.unpersist()
 
 
 def maintain_receipt_totals(spark: SparkSession, receipts: DataFrame, base: str,
