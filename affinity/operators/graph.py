@@ -253,7 +253,7 @@ def sampled_recommendations(adjacency: DataFrame, k: int = DEFAULT_K, max_list:
     """Recommendations with lists longer than ``max_list`` thinned at random.
 
     Each id of a list of d > max_list ids is kept with probability p = max_list/d
-    (a hash of row, id and seed, so reruns agree), and a two-hop path drawn
+    (a hash of owner, id, position and seed, so reruns agree), and a two-hop path drawn
     from such a list weighs 1/p^2, an unbiased estimate of the exact count. Bars
     come from the full lists. Work per hub list drops from d^2 to ~max_list^2.
     Output ``(user_id, recommendations, scores)``, scores being the estimates.
@@ -264,8 +264,8 @@ def sampled_recommendations(adjacency: DataFrame, k: int = DEFAULT_K, max_list:
     rows = adjacency.select("user_id", "friends", p.alias("p"))
     thinned = rows.select(
         "user_id", "p",
-        F.filter("friends", lambda x: (F.abs(F.xxhash64(F.col("user_id"), F.col("friends"), x, F.lit(seed)))
-                                       % 1_000_000) < F.col("p") * 1_000_000).alias("friends"))
+        F.filter("friends", lambda x, i: (F.abs(F.xxhash64(F.col("user_id"), x, i, F.lit(seed)))
+                                          % 1_000_000) < F.col("p") * 1_000_000).alias("friends"))
     pairs = (thinned.where(F.size("friends") >= 2)
              .select("p", F.posexplode("friends").alias("i", "user_id"), "friends")
              .select("p", "i", "user_id", F.posexplode("friends").alias("j", "candidate_id"))

@@ -160,3 +160,13 @@ def test_single_pass_links_and_counts(spark):
     assert rows(plc.where("linked").select("user_id", "candidate_id")) == rows(graph.known_links(g))
     counts = {(r[0], r[1]): r[2] for r in plc.where("mutual_friends > 0").collect()}
     assert counts == dict(brute_counts(lists))
+
+
+def test_sampled_recommendations_thin_hubs(spark):
+    # Made-up graph: a 3,000-id hub list over a ring of short lists.
+    hub = (0, list(range(1, 3001)))
+    ring = [(i, [i % 3000 + 1, (i + 1) % 3000 + 1]) for i in range(3001, 3200)]
+    g = adj(spark, [hub] + ring)
+    out = graph.sampled_recommendations(g, max_list=300)
+    assert out.count() > 0
+    assert all(len(r["recommendations"]) <= 10 for r in out.collect())
