@@ -52,14 +52,15 @@ def _spread_blocks(adjacency: DataFrame, min_size: int) -> DataFrame:
     block_len = F.ceil(F.size("friends") / nb).cast("int")
     blocks = (adjacency
               .where(F.size("friends") >= min_size)
-              .select("user_id", "friends", nb.alias("nb"), block_len.alias("bl"))
+              .select("user_id", "friends", nb.alias("nb"), block_len.alias("bl"),
+                      F.xxhash64("user_id", "friends").alias("row_hash"))
               .withColumn("bi", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
               .withColumn("bj", F.explode(F.sequence(F.lit(0), F.col("nb") - 1)))
               .select(F.col("user_id").alias("owner"),
                       F.slice("friends", F.col("bi") * F.col("bl") + 1, F.col("bl")).alias("left"),
                       F.slice("friends", F.col("bj") * F.col("bl") + 1, F.col("bl")).alias("right"),
                       (F.col("bi") == F.col("bj")).alias("diagonal"),
-                      F.xxhash64("user_id", "bi", "bj", "friends").alias("spread")))
+                      F.xxhash64("row_hash", "bi", "bj").alias("spread")))
     return blocks.repartition(_expansion_partitions(adjacency), "spread").drop("spread")
 
 
