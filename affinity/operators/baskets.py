@@ -307,6 +307,16 @@ def top_rules(rules: DataFrame, n: int = DEFAULT_TOP_N, by: Sequence[str] = ())
     return kept.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
+def top_pair_rules(rules: DataFrame, n: int = DEFAULT_TOP_N, by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` most confident pair rules (ties by rule text)."""
+    return top_rules(rules, n, by)
+
+
+def top_triple_rules(rules: DataFrame, n: int = DEFAULT_TOP_N, by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` most confident triple rules (ties by rule text)."""
+    return top_rules(rules, n, by)
+
+
 # ---------------------------------------------------------------------------
 # The whole basket job.
 # ---------------------------------------------------------------------------
@@ -348,7 +358,7 @@ def mine_rules(baskets: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT, n: in
     triples = frequent_triples(item_baskets, pairs, min_support, by).persist(level)
     p_rules = pair_rules(pairs, items, by)
     t_rules = triple_rules(triples, pairs, by)
-    top_pairs = top_rules(p_rules, n, by).persist(level)
-    top_triples = top_rules(t_rules, n, by).persist(level)
+    top_pairs = top_pair_rules(p_rules, n, by).persist(level)
+    top_triples = top_triple_rules(t_rules, n, by).persist(level)
     return MinedRules(counts, items, pairs, triples, p_rules, t_rules, top_pairs, top_triples,
                       (counts, items, item_baskets, pairs, triples, top_pairs, top_triples))
