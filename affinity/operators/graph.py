@@ -282,6 +282,11 @@ def sampled_recommendations(adjacency: DataFrame, k: int = DEFAULT_K, max_list:
                     F.transform("_r", lambda r: r["score"]).alias("scores")))
 
 
+def persisted(df: DataFrame) -> DataFrame:
+    """``df`` kept in memory, spilling to disk, for frames read several times."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def shared_owner_pairs(links: DataFrame) -> DataFrame:
     """``(user_id, candidate_id)`` for every two different friends of one owner.
 
@@ -313,10 +318,10 @@ def recommend_from_links(links: DataFrame, k: int = DEFAULT_K, users: DataFrame
     mutual_friends(u, c) is the number of owners linking to both; c is barred
     for u when c links to u. With ``users``, only those members' lists are
     built, from the owners whose links name one of them. The links feed the
-    degree count, both sides of the salted join and the bars, so they are
-    persisted once (memory, spilling to disk) rather than recomputed per use.
+    degree count, both sides of the salted join and the bars, so callers
+    should pass them persisted (see :func:`persisted`).
     """
-    links = links.select("user_id", "friend_id").persist(StorageLevel.MEMORY_AND_DISK)
+    links = links.select("user_id", "friend_id")
     bars = links.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("candidate_id"))
     if users is not None:
         chosen = users.select("user_id").distinct()

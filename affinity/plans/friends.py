@@ -107,7 +107,7 @@ def recommend_friends_distinct(spark: SparkSession, tables_dir: str) -> DataFram
     """Recommendations on the graph taken as sets of distinct links."""
     links = (adjacency(spark, tables_dir).select("user_id", F.explode("friends").alias("friend_id"))
              .where(F.col("user_id") != F.col("friend_id")).distinct())
-    return graph.recommend_from_links(links, K)
+    return graph.recommend_from_links(graph.persisted(links), K)
 
 
 def active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
