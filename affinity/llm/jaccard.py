@@ -146,14 +146,15 @@ def _signatures(words: int, percent: int, frequent):
 def block_pairs(shingle: int, crossing: bool, rows: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
     """Candidate pairs among documents that share ``shingle``.
 
-    Rows are (rep, n_shingles, matches, block, shared, bins) in order of rep. With
+    Rows are (rep, n_shingles, matches, block, shared, weights, bins) in order of rep;
+    ``weights`` has the number of prefix shingles that each of ``shared`` stands for. With
     ``crossing`` only pairs from different blocks count. ``bins`` holds the number of a
     set's shingles per hash bin, or null where one overflows: an upper bound of the overlap.
     """
     reps, sizes, needed, block = (np.array(c) for c in list(zip(*rows))[:4])
-    shared = [frozenset(r[4]) for r in rows]
-    exact = np.array([r[5] is not None for r in rows])
-    bins = np.stack([np.frombuffer(r[5] or bytes(BINS), np.uint8) for r in rows])
+    shared = [dict(zip(r[4], r[5])) for r in rows]
+    exact = np.array([r[6] is not None for r in rows])
+    bins = np.stack([np.frombuffer(r[6] or bytes(BINS), np.uint8) for r in rows])
     for i in range(len(rows) - 1):
         small, large = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
         possible = small * 100 >= percent * large
@@ -163,9 +164,9 @@ def block_pairs(shingle: int, crossing: bool, rows: list[tuple], percent: int) -
         least = -(-percent * (small + large) // (100 + percent))
         possible &= (np.minimum(bins[i], bins[i + 1:]).sum(1, dtype=np.int64) >= least) | ~(exact[i] & exact[i + 1:])
         for other in np.flatnonzero(possible) + i + 1:
-            both = shared[i] & shared[other]
+            both = shared[i].keys() & shared[other].keys()
             # A pair is reported by the least shingle that it shares only.
-            if len(both) >= min(needed[i], needed[other]) and min(both) == shingle:
+            if min(both) == shingle and sum(map(shared[i].get, both)) >= min(needed[i], needed[other]):
                 yield int(reps[i]), int(reps[other])
 
 
@@ -209,12 +210,19 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, words: int, percent: i
     classes = spark.read.parquet(classes_path)
 
     entries = classes.select("rep", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    live = cut_lineage(entries.join(shared, "shingle"))
-    per_class = live.groupBy(F.col("rep").alias("_rep")).agg(F.collect_list("shingle").alias("shared"))
-    listed = (live.join(per_class, F.col("rep") == F.col("_rep")).drop("_rep")
-              .join(classes.select(F.col("rep").alias("_rep"), "n_shingles", "matches", "bins"),
-                    F.col("rep") == F.col("_rep")).drop("_rep"))
+    # Copies share most of their prefixes: of shingles held by the same documents, one stands for all.
+    holders = (entries.groupBy("shingle")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("rep").alias("first"), F.max("rep").alias("last"),
+                    F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("holders")).where("n > 1")
+               .groupBy("n", "first", "last", "holders")
+               .agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).cast("int").alias("weight")))
+    live = cut_lineage(entries.join(holders.select("shingle", "n", "weight"), "shingle"))
+    per_class = (live.groupBy(F.col("rep").alias("_rep"))
+                 .agg(F.collect_list(F.struct("shingle", "weight")).alias("listed"))
+                 .select("_rep", F.col("listed.shingle").alias("shared"), F.col("listed.weight").alias("weights")))
+    listed = (live.drop("weight")
+              .join(per_class.join(classes.select("rep", "n_shingles", "matches", "bins"), F.col("rep") == F.col("_rep"))
+                    .drop("rep"), F.col("rep") == F.col("_rep")).drop("_rep"))
     # A long list is cut into blocks, and every pair of blocks is a group of its own.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = listed.withColumn("block", F.pmod(F.xxhash64("rep"), blocks).cast("int"))
@@ -222,7 +230,7 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, words: int, percent: i
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "n"))
     group = ["shingle", "low", "high"]
     candidates = cut_lineage(
-        dealt.select(*group, "rep", "n_shingles", "matches", "block", "shared", "bins")
+        dealt.select(*group, "rep", "n_shingles", "matches", "block", "shared", "weights", "bins")
         .repartition(*group).sortWithinPartitions(*group, "rep").mapInArrow(_candidates(percent), "a long, b long"))
 
     involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
