@@ -233,7 +233,7 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, words: int, percent: i
         dealt.select(*group, "rep", "n_shingles", "matches", "block", "shared", "weights", "bins")
         .repartition(*group).sortWithinPartitions(*group, "rep").mapInArrow(_candidates(percent), "a long, b long"))
 
-    involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
     sets = (docs.select("doc_id", "text").join(involved, "doc_id")
             .mapInArrow(_sets(words), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
     sets_path = fresh_path(spark, "shingle-sets")
