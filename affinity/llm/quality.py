@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.session import cut_lineage
+
 # Words: runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -83,6 +85,7 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TR
     flagged = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left")
     counts = (ngram_buckets(flagged.select("_trusted", "text"), F.col("text")).groupBy("bucket")
               .agg(F.count(F.lit(1)).alias("corpus"), F.count("_trusted").alias("target")))
+    counts = cut_lineage(counts)
     totals = counts.agg(F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"))
     share = lambda n, total: (F.col(n) + 1) / (F.col(total) + BUCKETS)
     return (counts.join(F.broadcast(totals))
