@@ -20,9 +20,9 @@ LOG_REGISTERS = 12
 NEAR = 0.065
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line without its outer white space."""
-    return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
+def bare(line: Column) -> Column:
+    """A line without its outer white space."""
+    return F.btrim(line, F.lit(" \t\r\f\v"))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -53,13 +53,14 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     kept as they are; an own column n_removed_lines is replaced.
     """
     lines = (docs.select("doc_id", F.col(site).cast("string").alias("site"),
-                         F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-             .where(F.col("line").rlike(r"\S")).select("doc_id", "site", line_key(F.col("line")).alias("line")))
+                         F.explode(F.split("text", "\n")).alias("line"))
+             .select("doc_id", "site", bare(F.col("line")).alias("line")).where("line <> ''")
+             .select("doc_id", "site", F.xxhash64("line").alias("line")))
     found = cut_lineage(boilerplate_lines(lines, min_sites))
     bad = (lines.join(found, "line").where(F.col("doc_id") != F.col("keeper"))
            .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_bad")))
     split = F.split("text", "\n")
-    kept = F.filter(split, lambda line: ~F.array_contains("_bad", line_key(line)) | ~line.rlike(r"\S"))
+    kept = F.filter(split, lambda line: ~F.array_contains("_bad", F.xxhash64(bare(line))) | (bare(line) == ""))
     joined = docs.join(bad, F.col("doc_id") == F.col("_doc_id"), "left")
     cleaned = joined.withColumn("_kept", F.when(F.col("_bad").isNotNull(), kept))
     return (cleaned.withColumn("n_removed_lines", F.when(F.col("_kept").isNull(), 0)
