@@ -14,7 +14,7 @@ from affinity.functions.text import java_double_text
 from affinity.operators import baskets as ops
 from affinity.operators import itemsets
 from affinity.operators.ordering import with_positions
-from affinity.session import checked_broadcast, fresh_path
+from affinity.session import checked_broadcast, fresh_path, stored
 from affinity.sources import baskets as basket_text
 from affinity.sources import sinks
 from affinity.sources.tables import read_lines, read_table
@@ -22,11 +22,6 @@ from affinity.sources.tables import read_lines, read_table
 MIN_SUPPORT = 100
 TOP_N = 20
 
-# Occurrence counting lets one long basket with repeated items make itemsets of
-# almost its own length frequent (C(m, m-2) >= 100), so the level-wise search
-# has no empty level to stop at on such data; the every-size queries stop here.
-ALL_SIZES_MAX_LEVEL = 4
-
 
 def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed baskets ``(items)`` of ``basket_lines``."""
@@ -189,16 +184,16 @@ def textbook_top_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(mined.top_triple_rules.select(F.lit("triple").alias("kind"), *cols)))
 
 
-def frequent_itemsets_all_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Level-wise frequent itemsets by occurrence, up to ``ALL_SIZES_MAX_LEVEL`` items."""
-    out = itemsets.frequent_itemsets_all_sizes(baskets(spark, tables_dir), MIN_SUPPORT, ALL_SIZES_MAX_LEVEL)
+def frequent_sets_all_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent itemsets of every size, each basket taken as a set of items."""
+    out = itemsets.frequent_itemsets_all_sizes(itemsets.as_sets(baskets(spark, tables_dir)), MIN_SUPPORT)
     return out.select(F.col("size").cast("int").alias("size"), "items", "support")
 
 
-def rules_all_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Single-consequent rules from frequent itemsets of every size."""
-    return itemsets.rules_from_itemsets(itemsets.frequent_itemsets_all_sizes(
-        baskets(spark, tables_dir), MIN_SUPPORT, ALL_SIZES_MAX_LEVEL))
+def set_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the frequent sets of every size and, apart from them, their rules; returns the rules as written."""
+    sets = stored(frequent_sets_all_sizes(spark, tables_dir), "frequent-sets")
+    return stored(itemsets.set_rules(sets, baskets(spark, tables_dir).count()), "set-rules")
 
 
 def _catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,12 +240,6 @@ def approx_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("item", F.col("support").cast("double").alias("support_estimate"))
 
 
-def approx_pair_support(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Supports of the frequent pairs, counting only pairs of frequent items."""
-    pairs = ops.frequent_pairs(_item_baskets(spark, tables_dir), MIN_SUPPORT)
-    return pairs.select("item_a", "item_b", F.col("support").cast("double").alias("support_estimate"))
-
-
 def sampled_frequent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent pairs found on a 20% sample, verified over all baskets."""
     return itemsets.sampled_frequent_pairs(baskets(spark, tables_dir), MIN_SUPPORT, fraction=0.2)
@@ -363,40 +352,3 @@ UNKNOWN_ITEMS_REPORT_SQL = ("WITH " + BASKET_CTES + "SELECT item, count(*)::BIGI
                             "count(DISTINCT bid)::BIGINT AS baskets FROM (SELECT bid, unnest(items) AS item FROM bk) "
                             "WHERE item NOT IN (SELECT item FROM products) GROUP BY item")
 APPROX_ITEM_COUNTS_SQL = "WITH " + BASKET_CTES + "SELECT item, support::DOUBLE AS support_estimate FROM fi"
-APPROX_PAIR_SUPPORT_SQL = ("WITH " + BASKET_CTES + "SELECT item_a, item_b, support::DOUBLE AS support_estimate "
-                           "FROM fp")
-
-# Occurrence itemsets up to four items: triple and quadruple position tuples
-# whose every sub-tuple is a frequent occurrence.
-ALL_SIZES_CTES = BASKET_CTES + r""",
-cto AS (SELECT p.bid, p.pa, p.pb, q.pb AS pc, p.item_a, p.item_b, q.item_b AS item_c
-        FROM fpo p JOIN fpo q ON p.bid = q.bid AND p.pb = q.pa
-        JOIN fpo r ON r.bid = p.bid AND r.pa = p.pa AND r.pb = q.pb),
-f3 AS (SELECT item_a, item_b, item_c, count(*)::BIGINT AS support FROM cto GROUP BY ALL HAVING count(*) >= 100),
-fto AS (SELECT cto.* FROM cto SEMI JOIN f3 USING (item_a, item_b, item_c)),
-c4 AS (SELECT x.item_a, x.item_b, x.item_c, y.item_c AS item_d
-       FROM fto x JOIN fto y ON x.bid = y.bid AND x.pa = y.pa AND x.pb = y.pb AND x.pc < y.pc
-       JOIN fto z ON z.bid = x.bid AND z.pa = x.pa AND z.pb = x.pc AND z.pc = y.pc
-       JOIN fto w ON w.bid = x.bid AND w.pa = x.pb AND w.pb = x.pc AND w.pc = y.pc),
-f4 AS (SELECT item_a, item_b, item_c, item_d, count(*)::BIGINT AS support FROM c4 GROUP BY ALL
-       HAVING count(*) >= 100),
-sets AS (
-  SELECT 1 AS size, [item] AS items, support FROM fi
-  UNION ALL SELECT 2, [item_a, item_b], support FROM fp
-  UNION ALL SELECT 3, [item_a, item_b, item_c], support FROM f3
-  UNION ALL SELECT 4, [item_a, item_b, item_c, item_d], support FROM f4)
-"""
-FREQUENT_ITEMSETS_ALL_SIZES_SQL = "WITH " + ALL_SIZES_CTES + "SELECT size::INTEGER AS size, items, support FROM sets"
-RULES_ALL_SIZES_SQL = "WITH " + ALL_SIZES_CTES + r""",
-ex AS (SELECT size, items, support, unnest(items) AS z, generate_subscripts(items, 1) AS p FROM sets WHERE size >= 2),
-firsts AS (SELECT *, list_concat(items[1:p - 1], items[p + 1:]) AS antecedent FROM ex WHERE p = 1 OR items[p - 1] <> z),
-r AS (
-  SELECT CASE WHEN f.size = 2 THEN f.antecedent[1] || ' -> ' || f.z
-              ELSE '(' || array_to_string(f.antecedent, ',') || ')->' || f.z END AS rule,
-         f.size::INTEGER AS size, f.antecedent, f.z AS consequent, f.support,
-         f.support / s.support::DOUBLE AS confidence
-  FROM firsts f JOIN sets s ON s.items = f.antecedent)
-SELECT * FROM r
-QUALIFY row_number() OVER (PARTITION BY rule ORDER BY confidence DESC, support DESC, size DESC, antecedent DESC,
-                           consequent DESC) = 1
-"""

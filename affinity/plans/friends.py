@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators import graph
-from affinity.session import checked_broadcast, fresh_path
+from affinity.session import checked_broadcast, fresh_path, stored
 from affinity.sources import adjacency as adjacency_text
 from affinity.sources import sinks
 from affinity.sources.tables import read_lines, read_table
@@ -30,8 +30,10 @@ def read_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adjacency_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected or trimmed friend-list line with its reason."""
-    return adjacency_text.adjacency_quarantine(read_lines(spark, tables_dir, "adjacency_lines"))
+    """Every rejected or trimmed friend-list line with its reason, written beside the parsed lists."""
+    stored(adjacency(spark, tables_dir), "friend-lists")
+    return stored(adjacency_text.adjacency_quarantine(read_lines(spark, tables_dir, "adjacency_lines")),
+                  "friend-lists-rejected")
 
 
 def known_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +100,9 @@ def friend_recs_heap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chosen_user_recs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recommendations for the members named in ``recommend_requests``."""
+    """Recommendations for the members named in ``recommend_requests``, as written."""
     users = read_table(spark, tables_dir, "recommend_requests").select("user_id")
-    return graph.recommend_for_users(adjacency(spark, tables_dir), users, K)
+    return stored(graph.recommend_for_users(adjacency(spark, tables_dir), users, K), "chosen-user-recs")
 
 
 def recommend_friends_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:

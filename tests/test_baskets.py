@@ -129,6 +129,21 @@ def test_all_sizes_agree_with_three_levels(spark):
     assert rules.where("rule = '(a,b,c)->d'").first()["confidence"] == 5 / 8
 
 
+def test_set_rules_against_enumeration(spark):
+    lines = ["a b c d e"] * 4 + ["a a b"] * 3 + ["b c c", "d", "a e"]
+    sets = itemsets.frequent_itemsets_all_sizes(itemsets.as_sets(make(spark, lines)), 2)
+    held = [set(line.split()) for line in lines]
+    support = {c: n for k in range(1, 6) for c in itertools.combinations("abcde", k)
+               if (n := sum(set(c) <= h for h in held)) >= 2}
+    assert {tuple(r["items"]): r["support"] for r in sets.collect()} == support
+    rules = {(tuple(r["antecedent"]), r["consequent"]): r for r in itemsets.set_rules(sets, len(lines)).collect()}
+    assert len(rules) == sum(len(c) for c in support if len(c) > 1)
+    for (antecedent, item), r in rules.items():
+        confidence, share = r["support"] / support[antecedent], support[item,] / len(lines)
+        assert r["confidence"] == pytest.approx(confidence) and r["lift"] == pytest.approx(confidence / share)
+        assert r["conviction"] == (None if confidence == 1 else pytest.approx((1 - share) / (1 - confidence)))
+
+
 def test_sampled_pairs_are_exact_supports(spark):
     lines = F6 * 50
     b = make(spark, lines)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import rows
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from affinity.operators import baskets as ops
 from affinity.operators import events as ev
 from affinity.operators import graph
 from affinity.operators import receipts as rc
+from affinity.plans import streams
 from affinity.streaming import links, receipts
 from affinity.streaming.tables import stream_folder
 
@@ -96,6 +98,17 @@ def test_event_dedup_table(spark, tmp_path):
     assert rows(out) == rows(events)
 
 
+def test_event_dedup_keeps_late_files_across_restarts(spark, tmp_path):
+    events = link_events(spark)
+    late = events.withColumns({"event_id": F.col("event_id") + 1000, "ingested_at": F.expr("ingested_at - INTERVAL 9 DAYS")})
+    src, out = tmp_path / "in", None
+    for rows_in in (events, late.unionByName(events.where("event_id < 9"))):
+        rows_in.coalesce(1).write.mode("append").parquet(str(src))
+        out = links.dedup_events_to_table(stream_folder(spark, str(src), events.schema),
+                                          str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert rows(out) == rows(events.unionByName(late))
+
+
 def receipt_rows(spark):
     # Made-up receipts: repeated uploads, re-sends, late uploads, null items.
     data = []
@@ -135,3 +148,19 @@ def test_snapshot_replay_reads_one_finished_attempt(spark, tmp_path):
     table.commit(1, spark.createDataFrame([(1, 2)], "k bigint, n bigint"))
     assert table.versions() == [0, 1]
     assert rows(table.read()) == [(1, 2)] and rows(table.read(before=1)) == [(1, 1)]
+
+
+def test_support_merge_counts_receipts_of_a_month_merged_before(spark, tmp_path, monkeypatch):
+    df = receipt_rows(spark)
+    base = str(tmp_path / "supports")
+    early = df.where("receipt_id % 2 = 0 and hour(ingested_at) < 12")
+    streams.merge_receipt_batches(spark, early, base)
+    # A stop between the ledger and the totals: the batch is merged again from its recorded range.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(receipts, "all_pairs", lambda baskets: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            streams.merge_receipt_batches(spark, df, base)
+    totals = streams.merge_receipt_batches(spark, df, base)
+    assert rows(streams.merge_receipt_batches(spark, df, base).items.read()) == rows(totals.items.read())
+    counted = early.unionByName(df.join(early.select("receipt_id"), "receipt_id", "left_anti"))
+    assert rows(totals.items.read()) == rows(ops.item_counts(rc.receipt_baskets(counted)))
