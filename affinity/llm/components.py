@@ -42,4 +42,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
                 links.select("low", F.col("low").alias("component")).distinct())
         state = digest
-        links = cut_lineage(_stars(_stars(links, True), False))
+        links = cut_lineage(_stars(_stars(links, False), True))
