@@ -34,6 +34,8 @@ CHECK_COST = 20
 # Documents of one shared shingle that a task compares at once.
 BLOCK = 1000
 BINS = 128
+# Hash buckets of ids by which texts are filtered: the bound of a broadcast table.
+ID_BUCKETS = 1 << 20
 
 _random = np.random.default_rng(7)
 _PLACES = _random.integers(0, 2**63, 1024, dtype=np.uint64) | np.uint64(1)
@@ -234,7 +236,11 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, words: int, percent: i
         .repartition(*group).sortWithinPartitions(*group, "rep").mapInArrow(_candidates(percent), "a long, b long"))
 
     involved = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
-    sets = (docs.select("doc_id", "text").join(involved, "doc_id")
+    # Most texts without a candidate are left out before any text is moved.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).alias("bucket")
+    needed = (docs.select("doc_id", "text", bucket)
+              .join(F.broadcast(involved.select(bucket).distinct()), "bucket", "left_semi").drop("bucket"))
+    sets = (needed.join(involved, "doc_id")
             .mapInArrow(_sets(words), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
     sets_path = fresh_path(spark, "shingle-sets")
     sets.write.parquet(sets_path)
