@@ -20,7 +20,7 @@ BITS = 32
 SHARD = 8192
 QUERY_BLOCK = 4096
 # Candidates a query gathers in a shard, counted over all trees, as a share of the shard's vectors.
-GATHER = 1.0
+GATHER = 1.5
 
 
 def hash_strings(vectors: np.ndarray, trees: int = TREES, seed: int = 11) -> np.ndarray:
