@@ -195,6 +195,7 @@ def triple_candidates(item_baskets: DataFrame, pairs: DataFrame, by: Sequence[st
     broadcast pairs; otherwise frequent pair occurrences are joined on
     (basket, positions), which never makes a popular pair a hot key.
     """
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
     if small_enough_to_broadcast(pairs):
         return _triples_in_row(item_baskets, pairs, by)
     occ2 = keep_frequent(pair_occurrences(item_baskets, by), _pairs_as_itemsets(pairs, by), by)

@@ -88,19 +88,19 @@ def pair_link_counts(adjacency: DataFrame, users: DataFrame | None = None) -> Da
     the owner exactly once. One aggregation keyed by the pair, partial on the
     map side, then gives the shared-friend count and whether the pair is
     barred, with no second scan and no separate anti join. ``users`` (distinct
-    ``user_id``) restricts the generated rows before they are aggregated.
+    ``user_id``) restricts the listed ids before they are paired.
     """
     blocks = _spread_blocks(adjacency, 1)
     right = F.when(F.col("diagonal"), F.concat("right", F.array("owner"))).otherwise(F.col("right"))
-    rows = (blocks
-            .select(right.alias("right"), F.size("right").alias("n_right"), "diagonal",
-                    F.posexplode("left").alias("i", "user_id"))
+    listed = blocks.select(right.alias("right"), F.size("right").alias("n_right"), "diagonal",
+                           F.posexplode("left").alias("i", "user_id"))
+    if users is not None:
+        listed = listed.join(checked_broadcast(users), "user_id", "left_semi")
+    rows = (listed
             .select("i", "user_id", "diagonal", "n_right", F.posexplode("right").alias("j", "candidate_id")))
     link = F.col("diagonal") & (F.col("j") == F.col("n_right"))
     kept = (rows.where(link | ~F.col("diagonal") | (F.col("i") != F.col("j")))
             .select("user_id", "candidate_id", link.alias("link")))
-    if users is not None:
-        kept = kept.join(users, "user_id", "left_semi")
     return (kept.groupBy("user_id", "candidate_id")
             .agg(F.sum(F.when(F.col("link"), 0).otherwise(1)).cast("bigint").alias("mutual_friends"),
                  F.max("link").alias("linked")))
@@ -174,8 +174,8 @@ def recommend_for_users(adjacency: DataFrame, users: DataFrame, k: int = DEFAULT
     """Recommendations for the distinct ``user_id`` values of ``users`` only.
 
     Counts and bars come from the whole graph. The chosen users filter the
-    generated rows by a semi join before the pair aggregation, so only their
-    pairs are shuffled and counted.
+    listed ids by a semi join before these are paired, so only their pairs are
+    ever made.
     """
     chosen = users.select("user_id").distinct()
     counts = pair_link_counts(adjacency, chosen)
@@ -203,8 +203,9 @@ def keep_members(adjacency: DataFrame, members: DataFrame) -> DataFrame:
     hot join key.
     """
     ids = checked_broadcast(members.select(F.col("user_id").alias("id")).distinct())
-    rows = (adjacency.join(checked_broadcast(members.select("user_id").distinct()), "user_id", "left_semi")
-            .withColumn("row_id", F.monotonically_increasing_id()))
+    # Rows are numbered as they are read: a task run again gives them the same numbers.
+    rows = (adjacency.withColumn("row_id", F.monotonically_increasing_id())
+            .join(checked_broadcast(members.select("user_id").distinct()), "user_id", "left_semi"))
     entries = (rows.select("row_id", "user_id", F.posexplode("friends").alias("pos", "id"))
                .join(ids, "id", "left_semi"))
     return (entries.groupBy("row_id", "user_id")
@@ -220,15 +221,34 @@ def candidate_counts(candidates: DataFrame) -> DataFrame:
                  F.max("mutual_friends").alias("top_score")))
 
 
-def approx_candidate_counts(adjacency: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct candidates per user, from a HyperLogLog++ sketch.
+def approx_candidate_counts(adjacency: DataFrame) -> DataFrame:
+    """Number of people each user could be offered, as ``candidates_estimate``.
+
+    Whether a pair is barred is known only once its rows have met, and by then each
+    candidate is one row. Counting these rows costs less than a sketch of them, and
+    holds any error bound.
+    """
+    return (friend_candidates(adjacency).groupBy("user_id")
+            .agg(F.count(F.lit(1)).cast("double").alias("candidates_estimate")))
+
+
+def one_way_links(adjacency: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Distinct links ``(user_id, friend_id)`` that ``friend_id`` does not return.
 
-    The two-hop pairs minus the bars feed one sketch per user, merged map-side,
-    so the exact per-pair aggregation and its shuffle are skipped.
+    ``friend_has_list`` tells whether the friend owns a list at all, ``offered_rank``
+    the place at which the friend job offers the already listed friend to ``user_id``
+    (null when not among the first ``k``). Self links are left out.
     """
-    pairs = two_hop_pairs(adjacency).join(known_links(adjacency), ["user_id", "candidate_id"], "left_anti")
-    return (pairs.groupBy("user_id")
-            .agg(F.approx_count_distinct("candidate_id", relative_sd).cast("double").alias("candidates_estimate")))
+    links = persisted(adjacency.select("user_id", F.explode("friends").alias("friend_id"))
+                      .where(F.col("user_id") != F.col("friend_id")).distinct())
+    returned = links.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("friend_id"))
+    owners = adjacency.select(F.col("user_id").alias("friend_id"), F.lit(True).alias("has_list")).distinct()
+    offered = top_candidates(friend_candidates(adjacency), k).select(
+        "user_id", F.col("candidate_id").alias("friend_id"), F.col("rank").alias("offered_rank"))
+    return (links.join(returned, ["user_id", "friend_id"], "left_anti")
+            .join(offered, ["user_id", "friend_id"], "left")
+            .join(checked_broadcast(owners), "friend_id", "left")
+            .select("user_id", "friend_id", F.coalesce("has_list", F.lit(False)).alias("friend_has_list"), "offered_rank"))
 
 
 def degree_stats(adjacency: DataFrame) -> DataFrame:

@@ -222,10 +222,10 @@ def category_baskets(basket_frame: DataFrame, products: DataFrame) -> DataFrame:
 
 def category_pair_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best pair rules between product categories."""
-    cat = category_baskets(baskets(spark, tables_dir), _catalogue(spark, tables_dir)).select("items")
+    cat = category_baskets(baskets(spark, tables_dir), _catalogue(spark, tables_dir))
     counts = ops.item_counts(cat).persist(StorageLevel.MEMORY_AND_DISK)
     items = ops.frequent_items(counts, MIN_SUPPORT)
-    pairs = ops.frequent_pairs(ops.frequent_item_baskets(ops.with_basket_ids(cat), items), MIN_SUPPORT)
+    pairs = ops.frequent_pairs(ops.frequent_item_baskets(cat, items), MIN_SUPPORT)
     return ops.top_rules(ops.pair_rules(pairs, items), TOP_N)
 
 

@@ -148,6 +148,11 @@ def approx_candidate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.approx_candidate_counts(adjacency(spark, tables_dir))
 
 
+def one_way_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that only one side lists, and where the friend job offers such a friend again."""
+    return graph.one_way_links(graph.persisted(adjacency(spark, tables_dir)), K)
+
+
 def hub_sampled_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recommendations with hub lists thinned to bound the work they cause."""
     return graph.sampled_recommendations(adjacency(spark, tables_dir), K, max_list=1000)
@@ -203,6 +208,14 @@ FRIEND_RECS_COMMA_JOB_SQL = ("WITH " + ADJACENCY_CTES + "SELECT user_id, rpad(us
                              "length(user_id::VARCHAR))::INTEGER, ' ') || chr(9) || chr(9) || "
                              "list_aggregate(list_transform(recommendations, lambda x: x::VARCHAR || ','), 'string_agg', '') AS line "
                              "FROM lists")
+APPROX_CANDIDATE_COUNTS_SQL = ("WITH " + ADJACENCY_CTES + "SELECT user_id, count(*)::DOUBLE AS candidates_estimate "
+                               "FROM candidates GROUP BY user_id")
+ONE_WAY_LINKS_SQL = "WITH " + ADJACENCY_CTES + r""",
+links AS (SELECT DISTINCT owner AS user_id, id AS friend_id FROM entries WHERE owner <> id)
+SELECT l.user_id, l.friend_id, l.friend_id IN (SELECT user_id FROM adj) AS friend_has_list, t.rank AS offered_rank
+FROM links l LEFT JOIN top t ON t.user_id = l.user_id AND t.candidate_id = l.friend_id
+WHERE NOT EXISTS (SELECT 1 FROM links r WHERE r.user_id = l.friend_id AND r.friend_id = l.user_id)
+"""
 CANDIDATE_COUNTS_SQL = ("WITH " + ADJACENCY_CTES + "SELECT user_id, count(*)::BIGINT AS candidates, "
                         "sum(mutual_friends)::BIGINT AS paths, max(mutual_friends)::BIGINT AS top_score "
                         "FROM candidates GROUP BY user_id")

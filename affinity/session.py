@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,14 +89,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (counts it; persist first)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows. This computes it: persist it before."""
+    return df.count() <= max_rows
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is proven small.
+    """``df``, persisted, and marked for broadcast when its row count is proven small.
 
+    The count fills the cache that the join then reads, so ``df`` is computed once.
     Beyond the bound the frame is returned unmarked, so the join planner falls
     back to a shuffle join (with adaptive skew splitting).
     """
-    return F.broadcast(df) if small_enough_to_broadcast(df, max_rows) else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if small_enough_to_broadcast(kept, max_rows) else kept

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from affinity.operators import baskets as ops
@@ -24,7 +24,9 @@ LEDGER_SCHEMA = "receipt_id bigint, ingested_at timestamp"
 ITEM_SCHEMA = "item string, support bigint"
 PAIR_SCHEMA = "item_a string, item_b string, support bigint"
 DAILY_SCHEMA = "day date, item string, support bigint"
-DAYS_SCHEMA = "day date, closed boolean"
+FINAL_DAYS_SCHEMA = "day date, support bigint"
+# Microseconds of a day.
+DAY = 86_400_000_000
 ALL_TABLES = frozenset({"items", "pairs", "daily", "top_rules"})
 RULE_SCHEMA = ("rule string, antecedent array<string>, consequent string, support bigint, confidence double, "
                "rank bigint")
@@ -35,6 +37,16 @@ def _add_counts(previous: DataFrame, increments: DataFrame, keys: list[str]) ->
             .agg(F.sum("support").cast("bigint").alias("support")))
 
 
+def utc_day(at: Column) -> Column:
+    """Calendar date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(at) / DAY).cast("int"))
+
+
+def is_final(day: Column, latest: int | None) -> Column:
+    """Whether uploads have passed the end of ``day`` by 48 hours; ``latest`` is the last upload in epoch microseconds."""
+    return F.lit(latest) > (F.unix_date(day).cast("long") + 3) * DAY if latest is not None else F.lit(False)
+
+
 def all_pairs(baskets: DataFrame) -> DataFrame:
     """``(item_a, item_b)`` for every position pair of each sorted basket."""
     sorted_baskets = baskets.select(F.array_sort("items").alias("items"))
@@ -60,7 +72,8 @@ class ReceiptTotals:
     items: SnapshotTable
     pairs: SnapshotTable
     daily: SnapshotTable
-    days: SnapshotTable
+    final_days: SnapshotTable
+    uploads: BatchLog
     top_rules: SnapshotTable
     done: BatchLog
     spark: SparkSession
@@ -71,7 +84,8 @@ class ReceiptTotals:
                    SnapshotTable(spark, f"{base}/items", ITEM_SCHEMA),
                    SnapshotTable(spark, f"{base}/pairs", PAIR_SCHEMA),
                    SnapshotTable(spark, f"{base}/daily", DAILY_SCHEMA),
-                   SnapshotTable(spark, f"{base}/days", DAYS_SCHEMA),
+                   SnapshotTable(spark, f"{base}/final_days", FINAL_DAYS_SCHEMA),
+                   BatchLog(spark, f"{base}/uploads", "latest bigint"),
                    SnapshotTable(spark, f"{base}/top_rules", RULE_SCHEMA),
                    BatchLog(spark, f"{base}/done", "batch bigint"),
                    spark)
@@ -85,7 +99,8 @@ class ReceiptTotals:
         """Merge one batch of uploads; idempotent for a given ``batch_id``.
 
         ``tables`` names the totals to maintain (``items``, ``pairs``, ``daily``,
-        ``top_rules``); the ledger of seen receipts is always kept.
+        ``top_rules``); the ledger of seen receipts is always kept. Days that were
+        final before this batch keep their counts.
         """
         first = rc.first_arrivals(batch).persist(StorageLevel.MEMORY_AND_DISK)
         low, high = first.agg(F.min("receipt_id"), F.max("receipt_id")).first()
@@ -107,12 +122,14 @@ class ReceiptTotals:
             self.pairs.commit(batch_id, _add_counts(self.pairs.read(before=batch_id), pair_inc, ["item_a", "item_b"]))
         if "daily" in tables:
             on_time = baskets.where(~rc.is_late(F.col("checkout_at"), F.col("ingested_at")))
-            day_inc = ops.item_counts(on_time.select(F.to_date("checkout_at").alias("day"), "items"), ["day"])
+            before = self.uploads.read(before=batch_id).agg(F.max("latest")).first()[0]
+            self.uploads.append(batch_id, batch.agg(F.max(F.unix_micros("ingested_at")).alias("latest")))
+            by_day = on_time.select(utc_day(F.col("checkout_at")).alias("day"), "items")
+            day_inc = ops.item_counts(by_day.where(~is_final(F.col("day"), before)), ["day"])
             self.daily.commit(batch_id, _add_counts(self.daily.read(before=batch_id), day_inc, ["day", "item"]))
-            last = self.ledger.read().agg(F.max("ingested_at")).first()[0]
-            close_at = F.to_timestamp(F.date_add("day", 1)) + F.expr("INTERVAL 48 HOURS")
-            closed = (F.lit(last) > close_at) if last is not None else F.lit(False)
-            self.days.commit(batch_id, self.daily.read().select("day").distinct().select("day", closed.alias("closed")))
+            latest = self.uploads.read().agg(F.max("latest")).first()[0]
+            self.final_days.commit(batch_id, self.daily.read().where(is_final(F.col("day"), latest))
+                                   .groupBy("day").agg(F.sum("support").alias("support")))
         if "top_rules" in tables:
             items = self.items.read()
             freq_pairs = frequent_pairs_from_totals(items, self.pairs.read(), min_support)

@@ -71,6 +71,28 @@ def test_first_arrival_and_quarantine(spark):
     assert rows(rc.receipt_baskets(r)) == sorted([(("a", "b"),), (("a",),), (("A", "b"),)], key=repr)
 
 
+def test_suggestions_need_only_the_best_rules_of_an_item(spark):
+    import random
+    draw = random.Random(3)
+    names = [f"i{n:02d}" for n in range(30)]
+    # Made-up rules with many equal confidences.
+    rules = {(a, c): draw.randrange(1, 6) / 10 for a in names for c in names if draw.random() < 0.7}
+    baskets = {r: draw.sample(names, draw.randrange(1, 12)) for r in range(60)}
+    got = rows(rc.suggest_items(
+        spark.createDataFrame(list(baskets.items()), "receipt_id bigint, items array<string>"),
+        spark.createDataFrame([([a], c, n) for (a, c), n in rules.items()],
+                              "antecedent array<string>, consequent string, confidence double"), 3))
+    expected = []
+    for r, items in baskets.items():
+        best = {}
+        for (a, c), n in rules.items():
+            if a in items and c not in items:
+                best[c] = max(best.get(c, 0), n)
+        ranked = sorted(best.items(), key=lambda e: (-e[1], e[0]))[:3]
+        expected += [(r, place, c, n) for place, (c, n) in enumerate(ranked, 1)]
+    assert got == sorted(expected, key=repr)
+
+
 def test_suggestions_match_brute_force(spark):
     rules = spark.createDataFrame([(["a"], "b", 0.9), (["a"], "c", 0.5), (["b"], "c", 0.7), (["c"], "d", 0.7),
                                    (["b"], "a", 0.2)], "antecedent array<string>, consequent string, confidence double")

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from conftest import rows
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from affinity.operators import baskets as ops
@@ -19,7 +20,9 @@ T = dt.datetime(2026, 3, 1)
 
 def write_batches(spark, df, path, n):
     """Split ``df`` into ``n`` Parquet files, written in order, one per batch."""
-    parts = df.withColumn("_b", (F.col("event_id") if "event_id" in df.columns else F.col("receipt_id")) % n)
+    # Receipts are cut by upload time, so re-sends come in later files than the first upload.
+    parts = df.withColumn("_b", F.col("event_id") % n if "event_id" in df.columns
+                          else F.ntile(n).over(Window.orderBy("ingested_at")) - 1)
     for b in range(n):
         parts.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{path}/{b:03d}")
     return [f"{path}/{b:03d}" for b in range(n)]
@@ -138,6 +141,25 @@ def test_receipt_totals_over_batches(spark, tmp_path):
     daily = ops.item_counts(on_time.select(F.to_date("checkout_at").alias("day"),
                                            F.filter("items", lambda x: x.isNotNull()).alias("items")), ["day"])
     assert rows(totals.daily.read()) == rows(daily)
+    last = T + dt.timedelta(hours=max(240 + 1 + 2, 234 + 60 + 2))
+    finals = {d for d, *_ in rows(daily) if last > dt.datetime.combine(d, dt.time()) + dt.timedelta(days=3)}
+    assert {r["day"] for r in totals.final_days.read().collect()} == finals and finals
+
+
+def test_final_days_keep_their_counts_in_any_time_zone(spark, tmp_path):
+    df = receipt_rows(spark)
+    found = []
+    for zone in ("UTC", "Pacific/Auckland"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        totals = receipts.ReceiptTotals.at(spark, str(tmp_path / zone.replace("/", "-")))
+        totals.merge(df.where("receipt_id >= 5"), 0, tables=frozenset({"daily"}))
+        counted = rows(totals.daily.read())
+        # Made up: uploads of the first day that are read long after it became final.
+        totals.merge(df.where("receipt_id < 5"), 1, tables=frozenset({"daily"}))
+        assert rows(totals.daily.read()) == counted
+        found.append(counted)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1]
 
 
 def test_snapshot_replay_reads_one_finished_attempt(spark, tmp_path):
