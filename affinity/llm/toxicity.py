@@ -1,22 +1,20 @@
-"""Toxicity scores from class-conditional Kneser-Ney letter models.
-
-Two order-4 letter models, one of toxic and one of ordinary labelled texts, share
-the same back-off distribution: Kneser-Ney continuation counts over *all*
-documents. A text is scored by the window of letters whose length-normalised
-log-likelihood ratio (toxic over ordinary) is highest, so a short insult in a long
-text counts as much as in a short one. Letters rather than words let inflected and
-rare forms of an insult share evidence.
-
-Texts are folded to 32 symbols, so a model has at most 32**4 (about a million)
-n-grams whatever the corpus: that is the proven bound of what the driver gathers
-and broadcasts.
+"""Toxicity scores from class-conditional Kneser-Ney models of expressions.
+
+An expression is a word, read letter by letter from its start, so that inflected and
+compound forms share the evidence of their stem. Two models, one of toxic and one of
+ordinary labelled texts, predict each letter from all letters before it. What a class has
+not seen is left to shared back-off counts: in how many distinct words of *all* documents
+a beginning goes on with that letter.
+
+A text is scored by the evidence of its words that are far likelier in toxic texts,
+normalised by the length of the text.
 """
 
 from __future__ import annotations
 
-import unicodedata
+import re
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,106 +22,195 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SYMBOLS = 32
-ORDER = 4
-CELLS = SYMBOLS ** ORDER
+# Longer runs of letters are read as several expressions of this many.
+LETTERS = 12
+EXPRESSION = re.compile(r"[^\W\d_]{1,%d}" % LETTERS)
 DISCOUNT = 0.75
-# Letters in the window whose ratio scores a text.
-WINDOW = 30
+# Beginnings seen less often in labelled texts are left to the shared counts.
+MIN_COUNT = 3
+# Most beginnings that the class models keep, the most frequent first: bounds what is broadcast.
+MAX_BEGINNINGS = 2_000_000
+# Log likelihood ratio (toxic over ordinary) up to which a word counts as neutral.
+NEUTRAL = 3.0
+# Words added to the length of every text, so that one word alone does not decide.
+EXTRA_WORDS = 20
 # Labelled rows used to fit the two class models and the calibration.
 MAX_LABELLED = 50_000
-# Calibration bins per unit of log-likelihood ratio.
+# Calibration bins per unit of evidence.
 BINS = 50
+# Distinct words that a task holds at once.
+CHUNK = 200_000
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def expressions(text: str | None) -> list[str]:
+    """The words of the whole text in lower case, cut into pieces of at most ``LETTERS``."""
+    return EXPRESSION.findall((text or "").lower())
+
+
+def beginnings(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every beginning of each word (the last one with an end mark), and which of them exist."""
+    points = np.array(words, dtype=f"U{LETTERS + 1}").view(np.uint32).reshape(-1, LETTERS + 1)
+    hashes, running = np.empty(points.shape, np.uint64), np.zeros(len(points), np.uint64)
+    for place in range(LETTERS + 1):
+        mixed = (running ^ (points[:, place] + np.uint64(1))) * _MIX
+        running = (mixed ^ (mixed >> np.uint64(29))) * _MIX
+        running ^= running >> np.uint64(32)
+        hashes[:, place] = running
+    exists = np.ones(points.shape, bool)
+    exists[:, 1:] = points[:, :-1] > 0
+    return hashes, exists
+
+
+def _find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each hash in the sorted ``known``, and whether it is there."""
+    if not len(known):
+        return np.zeros(hashes.shape, np.int64), np.zeros(hashes.shape, bool)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return at, known[at] == hashes
+
+
+def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per beginning of (text, toxic) rows: how often toxic and ordinary texts have it."""
+    counts = Counter(), Counter()
+
+    def report() -> pa.RecordBatch:
+        words = list(counts[0].keys() | counts[1].keys())
+        hashes, exists = beginnings(words)
+        before = np.concatenate([np.zeros((len(words), 1), np.uint64), hashes[:, :-1]], axis=1)
+        places = np.broadcast_to(np.arange(LETTERS + 1), hashes.shape)
+        found, first, inverse = np.unique(hashes[exists], return_index=True, return_inverse=True)
+        sums = [np.bincount(inverse, np.broadcast_to(np.array([c[w] for w in words])[:, None], hashes.shape)[exists])
+                .astype(np.int64) for c in (counts[1], counts[0])]
+        columns = [found.view(np.int64), before[exists][first].view(np.int64), places[exists][first], *sums]
+        for c in counts:
+            c.clear()
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
+                                          names=["beginning", "before", "place", "n_toxic", "n_ordinary"])
 
-
-@lru_cache(maxsize=1)
-def _symbol_table() -> np.ndarray:
-    """Symbol of each code point below U+3000; higher ones share the last entries."""
-    table = np.empty(0x3000, np.uint8)
-    for point in range(0x3000):
-        char = chr(point).lower()
-        base = unicodedata.normalize("NFD", char)[0]
-        if char.isspace():
-            table[point] = 0
-        elif "a" <= base <= "z":
-            table[point] = ord(base) - 96
-        elif char.isdigit():
-            table[point] = 27
-        elif char.isalpha():
-            table[point] = 28 + point % 3
-        else:
-            table[point] = 31
-    return table
-
-
-def letter_ngrams(text: str | None) -> np.ndarray:
-    """The n-gram cell of every position of ``text`` (null: as empty)."""
-    points = np.frombuffer(f"   {text or ''} ".encode("utf-32-le", "replace"), np.uint32)
-    symbols = _symbol_table()[np.minimum(points, 0x2FFF)].astype(np.int32)
-    cells = symbols[:-3]
-    for shift in range(1, ORDER):
-        cells = (cells << 5) | symbols[shift:len(symbols) - ORDER + 1 + shift]
-    return cells
-
-
-def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((3, CELLS), np.int64)
     for batch in batches:
         for text, toxic in zip(batch.column(0), batch.column(1)):
-            cells, label = letter_ngrams(text.as_py()), toxic.as_py()
-            np.add.at(counts[0], cells, 1)
-            if label is not None:
-                np.add.at(counts[1 if label else 2], cells, 1)
-    used = np.flatnonzero(counts[0])
-    yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)],
-                                     names=["cell", "n_all", "n_toxic", "n_ordinary"])
-
-
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """Counts per n-gram of (text, toxic) rows: all, toxic and ordinary ones."""
-    parts = texts.select("text", "toxic").mapInArrow(
-        _count_partition, "cell long, n_all long, n_toxic long, n_ordinary long")
-    return parts.groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("n_all", "n_toxic", "n_ordinary")))
-
-
-def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Kneser-Ney probabilities of each n-gram's last symbol, given the shorter model."""
-    table = counts.reshape(-1, SYMBOLS).astype(float)
-    total = table.sum(1, keepdims=True)
-    kinds = (table > 0).sum(1, keepdims=True)
-    lower = np.tile(lower.reshape(-1, SYMBOLS), (max(1, table.shape[0] * SYMBOLS // lower.size), 1))
-    safe = np.maximum(total, 1)
-    mixed = np.maximum(table - DISCOUNT, 0) / safe + DISCOUNT * kinds / safe * lower
-    return np.where(total > 0, mixed, lower).reshape(-1)
-
-
-def log_ratio_table(n_all: np.ndarray, n_toxic: np.ndarray, n_ordinary: np.ndarray) -> np.ndarray:
-    """log p(toxic) - log p(ordinary) per n-gram; both back off to shared continuation counts."""
-    continuations = [(n_all > 0)]
-    for _ in range(ORDER - 1):
-        # How many symbols precede each shorter n-gram.
-        continuations.append((continuations[-1] > 0).reshape(SYMBOLS, -1).sum(0))
-    shared = np.full(SYMBOLS, 1 / SYMBOLS)
-    for counts in continuations[:0:-1]:
-        shared = _interpolate(counts, shared)
-    return (np.log(_interpolate(n_toxic, shared)) - np.log(_interpolate(n_ordinary, shared))).astype(np.float32)
-
-
-def peak_ratio(text: str | None, table: np.ndarray) -> float:
-    """Highest mean log ratio of any window of ``WINDOW`` letters (of the whole text, if shorter)."""
-    sums = np.concatenate(([0.0], np.cumsum(table[letter_ngrams(text)], dtype=np.float64)))
-    width = min(WINDOW, len(sums) - 1)
-    return float((sums[width:] - sums[:-width]).max() / width)
-
-
-def _peak_column(spark, table: np.ndarray):
-    shared = spark.sparkContext.broadcast(table)
+            counts[toxic.as_py() > 0].update(expressions(text.as_py()))
+            if len(counts[0]) + len(counts[1]) >= CHUNK:
+                yield report()
+    if counts[0] or counts[1]:
+        yield report()
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: set[str] = set()
+    for batch in batches:
+        for text in batch.column(0):
+            held.update(expressions(text.as_py()))
+            if len(held) >= CHUNK:
+                yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.string())], names=["word"])
+                held = set()
+    yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.string())], names=["word"])
+
+
+def _count_words(known):
+    """Number of distinct words per known beginning; the entry after the last counts all words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(known.value)
+        totals = np.zeros(size + 1, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                hashes, exists = beginnings(batch.column(0).to_pylist())
+                at, found = _find(known.value, hashes[exists])
+                totals += np.bincount(at[found], minlength=size + 1)
+                totals[size] += batch.num_rows
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["at", "n_words"])
+
+    return count
+
+
+def log_ratios(before: np.ndarray, place: np.ndarray, n_toxic: np.ndarray, n_ordinary: np.ndarray,
+               n_words: np.ndarray) -> np.ndarray:
+    """Highest log p(toxic) - log p(ordinary) of each beginning and those before it.
+
+    A stem keeps its evidence so, whether or not a class has seen the form that follows.
+
+    ``before`` is the index of the beginning one letter shorter, or the number of entries for
+    the empty one. ``n_words``, with a last entry for all words, are the shared counts.
+    """
+    size = len(before)
+    n_words = np.maximum(n_words, 1)
+    shared = n_words[:-1] / n_words[before]
+    step = np.zeros(size)
+    for counts, sign in ((n_toxic, 1), (n_ordinary, -1)):
+        total = np.append(counts, counts[place == 0].sum())
+        kept = np.maximum(counts - DISCOUNT, 0)
+        seen = np.maximum(total, 1)
+        left = np.where(total > 0, 1 - np.bincount(before, kept, minlength=size + 1) / seen, 1.0)
+        step += sign * np.log(kept / seen[before] + left[before] * shared)
+    ratios, highest = np.zeros(size + 1), np.zeros(size + 1)
+    for at in range(LETTERS + 1):
+        here = np.flatnonzero(place == at)
+        ratios[here] = ratios[before[here]] + step[here]
+        highest[here] = np.maximum(highest[before[here]], ratios[here])
+    return highest[:-1]
+
+
+def fit_ratios(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of beginnings and their log ratios: classes from ``labelled`` (text, toxic), the rest from ``docs``."""
+    spark = docs.sparkSession
+    counted = (labelled.select("text", "toxic")
+               .mapInArrow(_count_labelled, "beginning long, before long, place long, n_toxic long, n_ordinary long")
+               .groupBy("beginning").agg(F.min("before").alias("before"), F.min("place").alias("place"),
+                                         F.sum("n_toxic").alias("n_toxic"), F.sum("n_ordinary").alias("n_ordinary")))
+    often = F.col("n_toxic") + F.col("n_ordinary")
+    # A beginning is at least as frequent as what it goes on to, so none is kept without the one before it.
+    table = counted.where(often >= MIN_COUNT).orderBy(often.desc(), "place", "beginning").limit(MAX_BEGINNINGS).toPandas()
+    hashes = table["beginning"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    known = hashes[order]
+    place, n_toxic, n_ordinary = (table[c].to_numpy(np.int64)[order] for c in ("place", "n_toxic", "n_ordinary"))
+    before, _ = _find(known, table["before"].to_numpy(np.int64).view(np.uint64)[order])
+    before = np.where(place == 0, len(known), before)
+
+    words = docs.select("text").mapInArrow(_distinct_words, "word string").distinct()
+    shared = (words.mapInArrow(_count_words(spark.sparkContext.broadcast(known)), "at long, n_words long")
+              .groupBy("at").agg(F.sum("n_words").alias("n_words")).toPandas())
+    n_words = np.zeros(len(known) + 1, np.int64)
+    n_words[shared["at"].to_numpy(np.int64)] = shared["n_words"].to_numpy(np.int64)
+    return known, log_ratios(before, place, n_toxic, n_ordinary, n_words)
+
+
+def word_ratios(words: list[str], known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The log ratio of each word: the entry of its longest known beginning, 0 without one."""
+    hashes, exists = beginnings(words)
+    at, found = _find(known, hashes)
+    depth = (found & exists).cumprod(axis=1).sum(axis=1)
+    if not len(known):
+        return np.zeros(len(words))
+    return np.where(depth > 0, ratios[at[np.arange(len(words)), np.maximum(depth - 1, 0)]], 0.0)
+
+
+def _evidence_column(spark, known: np.ndarray, ratios: np.ndarray):
+    shared = spark.sparkContext.broadcast((known, ratios))
 
     @F.pandas_udf("double")
-    def peak(texts: pd.Series) -> pd.Series:
-        return pd.Series([peak_ratio(t, shared.value) for t in texts], dtype="float64")
+    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Evidence beyond neutral of words met before, so that common words are looked up once.
+        excess: dict[str, float] = {}
+
+        def score(text: str | None) -> float:
+            words = expressions(text)
+            for start in range(0, len(words), CHUNK):
+                new = list({w for w in words[start:start + CHUNK] if w not in excess})
+                if new:
+                    excess.update(zip(new, np.maximum(word_ratios(new, *shared.value) - NEUTRAL, 0).tolist()))
+            total = sum(map(excess.__getitem__, words))
+            if len(excess) > 5 * CHUNK:
+                excess.clear()
+            return total / (len(words) + EXTRA_WORDS) ** 0.5
+
+        for texts in batches:
+            yield pd.Series([score(t) for t in texts], dtype="float64")
 
-    return peak
+    return evidence
 
 
 def fit_logistic(x: np.ndarray, positive: np.ndarray, negative: np.ndarray) -> tuple[float, float]:
@@ -148,8 +235,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX
 
     ``docs`` needs doc_id and text; ``labelled`` has (doc_id, toxic 0/1), of which at
     most ``max_labelled`` rows, picked by a hash of the id, train the model: four
-    fifths of them the class counts, the rest the calibration. Continuation counts
-    cover every document.
+    fifths of them the class counts, the rest the calibration. The shared back-off
+    counts cover every document.
 
     Null and empty texts are scored as an empty text. Repeated rows are scored
     alike. Labels that are null, or whose document is missing, are not used; without
@@ -163,18 +250,15 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX
               .orderBy(order, "doc_id").limit(max_labelled)
               .withColumn("calibrates", F.pmod(order, F.lit(5)) == 0))
     texts = docs.select("doc_id", "text")
-    train = texts.join(F.broadcast(sample.where("not calibrates")), "doc_id", "left")
-    cells = count_ngrams(train).toPandas()
-    counts = np.zeros((3, CELLS), np.int64)
-    counts[:, cells["cell"].to_numpy(np.int64)] = cells[["n_all", "n_toxic", "n_ordinary"]].to_numpy(np.int64).T
-    peak = _peak_column(spark, log_ratio_table(*counts))
+    train = texts.join(F.broadcast(sample.where("not calibrates")), "doc_id")
+    evidence = _evidence_column(spark, *fit_ratios(texts, train))
 
     bins = (texts.join(F.broadcast(sample.where("calibrates")), "doc_id")
-            .select(F.round(peak("text") * BINS).cast("long").alias("bin"), "toxic")
+            .select(F.round(evidence("text") * BINS).cast("long").alias("bin"), "toxic")
             .groupBy("bin").agg(F.sum("toxic").alias("positive"), F.sum(1 - F.col("toxic")).alias("negative"))
             .toPandas().astype("float64"))
     slope, offset = fit_logistic(bins["bin"].to_numpy() / BINS, bins["positive"].to_numpy(), bins["negative"].to_numpy())
-    return docs.withColumn("score", sigmoid(peak("text") * slope + offset))
+    return docs.withColumn("score", sigmoid(evidence("text") * slope + offset))
 
 
 def sigmoid(x: Column) -> Column:
