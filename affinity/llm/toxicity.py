@@ -22,14 +22,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from affinity.session import cut_lineage
+
 # Longer runs of letters are read as several expressions of this many.
 LETTERS = 12
 EXPRESSION = re.compile(r"[^\W\d_]{1,%d}" % LETTERS)
 DISCOUNT = 0.75
-# Beginnings seen less often in labelled texts are left to the shared counts.
+# Beginnings seen less often in labelled texts are left to the shared counts; only those
+# seen as often in toxic texts can be evidence.
 MIN_COUNT = 3
-# Most beginnings that the class models keep, the most frequent first: bounds what is broadcast.
-MAX_BEGINNINGS = 2_000_000
+# Most beginnings kept as evidence, the most frequent first: bounds what is gathered and broadcast.
+MAX_BEGINNINGS = 500_000
 # Log likelihood ratio (toxic over ordinary) up to which a word counts as neutral.
 NEUTRAL = 3.0
 # Words added to the length of every text, so that one word alone does not decide.
@@ -50,16 +53,19 @@ def expressions(text: str | None) -> list[str]:
 
 
 def beginnings(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every beginning of each word (the last one with an end mark), and which of them exist."""
+    """Hashes of every beginning of each word, and which of them exist.
+
+    The first beginning is the empty one, with hash 0; the last one includes an end mark.
+    """
     points = np.array(words, dtype=f"U{LETTERS + 1}").view(np.uint32).reshape(-1, LETTERS + 1)
-    hashes, running = np.empty(points.shape, np.uint64), np.zeros(len(points), np.uint64)
+    hashes, running = np.zeros((len(points), LETTERS + 2), np.uint64), np.zeros(len(points), np.uint64)
     for place in range(LETTERS + 1):
         mixed = (running ^ (points[:, place] + np.uint64(1))) * _MIX
         running = (mixed ^ (mixed >> np.uint64(29))) * _MIX
         running ^= running >> np.uint64(32)
-        hashes[:, place] = running
-    exists = np.ones(points.shape, bool)
-    exists[:, 1:] = points[:, :-1] > 0
+        hashes[:, place + 1] = running
+    exists = np.ones(hashes.shape, bool)
+    exists[:, 2:] = points[:, :-1] > 0
     return hashes, exists
 
 
@@ -78,8 +84,8 @@ def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     def report() -> pa.RecordBatch:
         words = list(counts[0].keys() | counts[1].keys())
         hashes, exists = beginnings(words)
-        before = np.concatenate([np.zeros((len(words), 1), np.uint64), hashes[:, :-1]], axis=1)
-        places = np.broadcast_to(np.arange(LETTERS + 1), hashes.shape)
+        before = np.concatenate([hashes[:, :1], hashes[:, :-1]], axis=1)
+        places = np.broadcast_to(np.arange(LETTERS + 2), hashes.shape)
         found, first, inverse = np.unique(hashes[exists], return_index=True, return_inverse=True)
         sums = [np.bincount(inverse, np.broadcast_to(np.array([c[w] for w in words])[:, None], hashes.shape)[exists])
                 .astype(np.int64) for c in (counts[1], counts[0])]
@@ -110,82 +116,81 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _count_words(known):
-    """Number of distinct words per known beginning; the entry after the last counts all words."""
+    """Number of distinct words per known beginning."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(known.value)
-        totals = np.zeros(size + 1, np.int64)
+        totals = np.zeros(len(known.value), np.int64)
         for batch in batches:
             if batch.num_rows:
                 hashes, exists = beginnings(batch.column(0).to_pylist())
                 at, found = _find(known.value, hashes[exists])
-                totals += np.bincount(at[found], minlength=size + 1)
-                totals[size] += batch.num_rows
+                totals += np.bincount(at[found], minlength=len(totals))
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["at", "n_words"])
 
     return count
 
 
-def log_ratios(before: np.ndarray, place: np.ndarray, n_toxic: np.ndarray, n_ordinary: np.ndarray,
+def log_ratios(before: np.ndarray, place: np.ndarray, classes: list[tuple[np.ndarray, np.ndarray]],
                n_words: np.ndarray) -> np.ndarray:
     """Highest log p(toxic) - log p(ordinary) of each beginning and those before it.
 
     A stem keeps its evidence so, whether or not a class has seen the form that follows.
-
-    ``before`` is the index of the beginning one letter shorter, or the number of entries for
-    the empty one. ``n_words``, with a last entry for all words, are the shared counts.
+    ``before`` is the index of the beginning one letter shorter. ``classes`` has, for toxic
+    and ordinary texts, each beginning's count and the discounted counts of all that go on
+    from it. ``n_words`` are the shared counts.
     """
-    size = len(before)
     n_words = np.maximum(n_words, 1)
-    shared = n_words[:-1] / n_words[before]
-    step = np.zeros(size)
-    for counts, sign in ((n_toxic, 1), (n_ordinary, -1)):
-        total = np.append(counts, counts[place == 0].sum())
-        kept = np.maximum(counts - DISCOUNT, 0)
-        seen = np.maximum(total, 1)
-        left = np.where(total > 0, 1 - np.bincount(before, kept, minlength=size + 1) / seen, 1.0)
-        step += sign * np.log(kept / seen[before] + left[before] * shared)
-    ratios, highest = np.zeros(size + 1), np.zeros(size + 1)
-    for at in range(LETTERS + 1):
+    shared, step = n_words / n_words[before], np.zeros(len(before))
+    for (counts, passed_on), sign in zip(classes, (1, -1)):
+        seen = np.maximum(counts, 1)
+        left = np.where(counts > 0, 1 - passed_on / seen, 1.0)
+        step += sign * np.log(np.maximum(counts - DISCOUNT, 0) / seen[before] + left[before] * shared)
+    ratios, highest = np.zeros(len(before)), np.zeros(len(before))
+    for at in range(1, LETTERS + 2):
         here = np.flatnonzero(place == at)
         ratios[here] = ratios[before[here]] + step[here]
         highest[here] = np.maximum(highest[before[here]], ratios[here])
-    return highest[:-1]
+    return highest
 
 
 def fit_ratios(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of beginnings and their log ratios: classes from ``labelled`` (text, toxic), the rest from ``docs``."""
     spark = docs.sparkSession
-    counted = (labelled.select("text", "toxic")
-               .mapInArrow(_count_labelled, "beginning long, before long, place long, n_toxic long, n_ordinary long")
-               .groupBy("beginning").agg(F.min("before").alias("before"), F.min("place").alias("place"),
-                                         F.sum("n_toxic").alias("n_toxic"), F.sum("n_ordinary").alias("n_ordinary")))
-    often = F.col("n_toxic") + F.col("n_ordinary")
+    counted = cut_lineage(
+        labelled.select("text", "toxic")
+        .mapInArrow(_count_labelled, "beginning long, before long, place long, n_toxic long, n_ordinary long")
+        .groupBy("beginning").agg(F.min("before").alias("before"), F.min("place").alias("place"),
+                                  F.sum("n_toxic").alias("n_toxic"), F.sum("n_ordinary").alias("n_ordinary"))
+        .where(F.col("n_toxic") + F.col("n_ordinary") >= MIN_COUNT))
+    discounted = {f"{n}_on": F.sum(F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))) for n in ("n_toxic", "n_ordinary")}
+    passed_on = (counted.where("place > 0").groupBy(F.col("before").alias("beginning"))
+                 .agg(*(total.alias(name) for name, total in discounted.items())))
     # A beginning is at least as frequent as what it goes on to, so none is kept without the one before it.
-    table = counted.where(often >= MIN_COUNT).orderBy(often.desc(), "place", "beginning").limit(MAX_BEGINNINGS).toPandas()
-    hashes = table["beginning"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    known = hashes[order]
-    place, n_toxic, n_ordinary = (table[c].to_numpy(np.int64)[order] for c in ("place", "n_toxic", "n_ordinary"))
-    before, _ = _find(known, table["before"].to_numpy(np.int64).view(np.uint64)[order])
-    before = np.where(place == 0, len(known), before)
+    evidence = (counted.where(F.col("n_toxic") >= MIN_COUNT)
+                .orderBy(F.desc("n_toxic"), "place", "beginning").limit(MAX_BEGINNINGS))
+    table = evidence.join(passed_on, "beginning", "left").fillna(0.0).toPandas()
+    table["beginning"] = table["beginning"].to_numpy(np.int64).view(np.uint64)
+    table = table.sort_values("beginning")
+    known = table["beginning"].to_numpy()
+    before, _ = _find(known, table["before"].to_numpy(np.int64).view(np.uint64))
 
     words = docs.select("text").mapInArrow(_distinct_words, "word string").distinct()
     shared = (words.mapInArrow(_count_words(spark.sparkContext.broadcast(known)), "at long, n_words long")
               .groupBy("at").agg(F.sum("n_words").alias("n_words")).toPandas())
-    n_words = np.zeros(len(known) + 1, np.int64)
+    n_words = np.zeros(len(known), np.int64)
     n_words[shared["at"].to_numpy(np.int64)] = shared["n_words"].to_numpy(np.int64)
-    return known, log_ratios(before, place, n_toxic, n_ordinary, n_words)
+    classes = [(table[n].to_numpy(), table[f"{n}_on"].to_numpy()) for n in ("n_toxic", "n_ordinary")]
+    return known, log_ratios(before, table["place"].to_numpy(), classes, n_words)
 
 
 def word_ratios(words: list[str], known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """The log ratio of each word: the entry of its longest known beginning, 0 without one."""
-    hashes, exists = beginnings(words)
-    at, found = _find(known, hashes)
-    depth = (found & exists).cumprod(axis=1).sum(axis=1)
+    """The log ratio of each word: the entry of its longest known beginning."""
     if not len(known):
         return np.zeros(len(words))
-    return np.where(depth > 0, ratios[at[np.arange(len(words)), np.maximum(depth - 1, 0)]], 0.0)
+    hashes, exists = beginnings(words)
+    at, found = _find(known, hashes)
+    longest = (found & exists).cumprod(axis=1).sum(axis=1) - 1
+    return ratios[at[np.arange(len(words)), longest]]
 
 
 def _evidence_column(spark, known: np.ndarray, ratios: np.ndarray):
