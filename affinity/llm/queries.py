@@ -32,7 +32,7 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def boilerplate_free_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document without the lines that at least ten sources share."""
+    """Every document without the lines that many sources share: three for long passages, ten for single words."""
     cleaned = lines.remove_boilerplate(read_table(spark, tables, "documents"))
     return cleaned.select("doc_id", "text", "n_removed_lines")
 
