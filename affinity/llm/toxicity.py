@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.session import cut_lineage
+from affinity.session import cut_lineage, small_enough_to_broadcast
 
 # Longer runs of letters are read as several expressions of this many.
 LETTERS = 12
@@ -31,8 +31,8 @@ DISCOUNT = 0.75
 # Beginnings seen less often in labelled texts are left to the shared counts; only those
 # seen as often in toxic texts can be evidence.
 MIN_COUNT = 3
-# Most beginnings kept as evidence, the most frequent first: bounds what is gathered and broadcast.
-MAX_BEGINNINGS = 500_000
+# Up to this many beginnings are weighed on the driver, more of them in Spark.
+DRIVER_BEGINNINGS = 500_000
 # Log likelihood ratio (toxic over ordinary) up to which a word counts as neutral.
 NEUTRAL = 3.0
 # Words added to the length of every text, so that one word alone does not decide.
@@ -130,6 +130,16 @@ def _count_words(known):
     return count
 
 
+def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of distinct words per beginning, whether known or not."""
+    for batch in batches:
+        if batch.num_rows:
+            hashes, exists = beginnings(batch.column(0).to_pylist())
+            found, n_words = np.unique(hashes[exists], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n_words.astype(np.int64))],
+                                             names=["beginning", "n_words"])
+
+
 def log_ratios(before: np.ndarray, place: np.ndarray, classes: list[tuple[np.ndarray, np.ndarray]],
                n_words: np.ndarray) -> np.ndarray:
     """Highest log p(toxic) - log p(ordinary) of each beginning and those before it.
@@ -153,8 +163,36 @@ def log_ratios(before: np.ndarray, place: np.ndarray, classes: list[tuple[np.nda
     return highest
 
 
+def strong_beginnings(evidence: DataFrame, words: DataFrame) -> DataFrame:
+    """(beginning, ratio) beyond neutral: what ``log_ratios`` gives, worked out in Spark for any number of beginnings."""
+    n_words = words.mapInArrow(_count_beginnings, "beginning long, n_words long").groupBy("beginning").agg(
+        F.sum("n_words").alias("n_words"))
+    table = cut_lineage(evidence.join(n_words, "beginning", "left").fillna(1, "n_words"))
+    classes = (("n_toxic", 1), ("n_ordinary", -1))
+    shorter = table.select(
+        F.col("beginning").alias("before"), F.col("n_words").alias("words_before"),
+        *(F.greatest(F.col(n), F.lit(1)).alias(f"{n}_seen") for n, _ in classes),
+        *(F.when(F.col(n) > 0, 1 - F.col(f"{n}_on") / F.greatest(F.col(n), F.lit(1))).otherwise(1.0).alias(f"{n}_left")
+          for n, _ in classes))
+    step = sum(sign * F.log(F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) / F.col(f"{n}_seen")
+                            + F.col(f"{n}_left") * F.col("n_words") / F.col("words_before")) for n, sign in classes)
+    # Each path leads from a beginning up to a shorter one, with the sum of its steps and the highest sum on
+    # the way down. Joining paths end to end doubles their length, until all start at the empty beginning.
+    paths = (table.where("place > 0").join(shorter, "before")
+             .select("beginning", F.col("before").alias("up"), step.alias("total")).withColumn("high", F.col("total")))
+    for _ in range((LETTERS + 1).bit_length()):
+        paths = cut_lineage(paths)
+        above = paths.select(F.col("beginning").alias("up"), F.col("up").alias("top"), F.col("total").alias("first"),
+                             F.col("high").alias("first_high"))
+        longer = paths.where("up <> 0").join(above, "up").select(
+            "beginning", F.col("top").alias("up"), (F.col("first") + F.col("total")).alias("total"),
+            F.greatest("first_high", F.col("first") + F.col("high")).alias("high"))
+        paths = paths.where("up = 0").unionByName(longer)
+    return paths.where(F.col("high") > NEUTRAL).select("beginning", F.col("high").alias("ratio"))
+
+
 def fit_ratios(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of beginnings and their log ratios: classes from ``labelled`` (text, toxic), the rest from ``docs``."""
+    """Sorted hashes of beginnings and their log ratios, at least all beyond neutral: classes from ``labelled`` (text, toxic), the rest from ``docs``."""
     spark = docs.sparkSession
     counted = cut_lineage(
         labelled.select("text", "toxic")
@@ -166,15 +204,20 @@ def fit_ratios(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.nda
     passed_on = (counted.where("place > 0").groupBy(F.col("before").alias("beginning"))
                  .agg(*(total.alias(name) for name, total in discounted.items())))
     # A beginning is at least as frequent as what it goes on to, so none is kept without the one before it.
-    evidence = (counted.where(F.col("n_toxic") >= MIN_COUNT)
-                .orderBy(F.desc("n_toxic"), "place", "beginning").limit(MAX_BEGINNINGS))
-    table = evidence.join(passed_on, "beginning", "left").fillna(0.0).toPandas()
+    evidence = counted.where(F.col("n_toxic") >= MIN_COUNT)
+    table = evidence.join(passed_on, "beginning", "left").fillna(0.0)
+    words = docs.select("text").mapInArrow(_distinct_words, "word string").distinct()
+    if not small_enough_to_broadcast(evidence, DRIVER_BEGINNINGS):
+        strong = strong_beginnings(table, words).toPandas()
+        known = strong["beginning"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(known)
+        return known[order], strong["ratio"].to_numpy(float)[order]
+    table = table.toPandas()
     table["beginning"] = table["beginning"].to_numpy(np.int64).view(np.uint64)
     table = table.sort_values("beginning")
     known = table["beginning"].to_numpy()
     before, _ = _find(known, table["before"].to_numpy(np.int64).view(np.uint64))
 
-    words = docs.select("text").mapInArrow(_distinct_words, "word string").distinct()
     shared = (words.mapInArrow(_count_words(spark.sparkContext.broadcast(known)), "at long, n_words long")
               .groupBy("at").agg(F.sum("n_words").alias("n_words")).toPandas())
     n_words = np.zeros(len(known), np.int64)
@@ -184,13 +227,12 @@ def fit_ratios(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.nda
 
 
 def word_ratios(words: list[str], known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """The log ratio of each word: the entry of its longest known beginning."""
+    """The log ratio of each word: the highest entry of its known beginnings, 0 without any."""
     if not len(known):
         return np.zeros(len(words))
     hashes, exists = beginnings(words)
     at, found = _find(known, hashes)
-    longest = (found & exists).cumprod(axis=1).sum(axis=1) - 1
-    return ratios[at[np.arange(len(words)), longest]]
+    return np.where(found & exists, ratios[at], 0.0).max(axis=1)
 
 
 def _evidence_column(spark, known: np.ndarray, ratios: np.ndarray):
