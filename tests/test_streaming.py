@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from conftest import rows
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -174,15 +175,28 @@ def test_snapshot_replay_reads_one_finished_attempt(spark, tmp_path):
 
 def test_support_merge_counts_receipts_of_a_month_merged_before(spark, tmp_path, monkeypatch):
     df = receipt_rows(spark)
-    base = str(tmp_path / "supports")
+    base, feed = str(tmp_path / "supports"), str(tmp_path / "feed")
+
+    def merge():
+        return receipts.maintain_receipt_totals(spark, stream_folder(spark, feed, df.schema), base,
+                                                tables=frozenset({"items", "pairs"}))
+
     early = df.where("receipt_id % 2 = 0 and hour(ingested_at) < 12")
-    streams.merge_receipt_batches(spark, early, base)
-    # A stop between the ledger and the totals: the batch is merged again from its recorded range.
+    early.write.parquet(feed)
+    merge()
+    df.write.mode("append").parquet(feed)
+    # A stop between the ledger and the totals: the stream merges the same batch again.
     with monkeypatch.context() as stopped:
         stopped.setattr(receipts, "all_pairs", lambda baskets: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            streams.merge_receipt_batches(spark, df, base)
-    totals = streams.merge_receipt_batches(spark, df, base)
-    assert rows(streams.merge_receipt_batches(spark, df, base).items.read()) == rows(totals.items.read())
+        with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+            merge()
+    totals = merge()
+    assert rows(merge().items.read()) == rows(totals.items.read())
     counted = early.unionByName(df.join(early.select("receipt_id"), "receipt_id", "left_anti"))
     assert rows(totals.items.read()) == rows(ops.item_counts(rc.receipt_baskets(counted)))
+
+
+def test_support_merge_leaves_its_batches_to_the_stream_checkpoint(spark, tmp_path, data_root, monkeypatch):
+    monkeypatch.setattr(streams, "fresh_path", lambda spark, name: str(tmp_path / "base"))
+    assert streams.support_tables_merge(spark, f"{data_root}/sf0.001").where("kind = 'item'").count() > 0
+    assert (tmp_path / "base/checkpoint/commits/0").exists()
