@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.llm import bpe, jaccard, lines, mixing, neighbours, quality, token_counts, toxicity, warc
+from affinity.llm import (bpe, copies, jaccard, lexical, lines, manifest, mixing, neighbours, quality, token_counts, toxicity,
+                          warc)
 from affinity.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -75,3 +76,29 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vec_id, among all vectors."""
     vectors = read_table(spark, tables, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return lexical.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), 20)
+
+
+def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, which one stays of those with the same text."""
+    return copies.group_copies(read_table(spark, tables, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, tables: str) -> DataFrame:
+    """Proof of every document in a manifest by language, checked against a copy in which every third text was lower-cased."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, tables, "documents").select(columns)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    fields = [manifest.field(F.col(c)) for c in columns]
+    received = manifest.digest(*fields[:-1], manifest.field(F.translate("text", upper, upper.lower())))
+    leaves = docs.select("doc_id", "lang", manifest.digest(*fields).alias("leaf"), F.when(altered, received).alias("received"))
+    proved = manifest.prove(leaves, "lang", "doc_id", "leaf")
+    folded = manifest.fold(F.col("path"), F.coalesce("received", "leaf"))
+    return (proved.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
