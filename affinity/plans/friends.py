@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from affinity.operators import graph
+from affinity.operators import communities, graph, network
 from affinity.session import checked_broadcast, fresh_path, stored
 from affinity.sources import adjacency as adjacency_text
 from affinity.sources import sinks
@@ -138,6 +138,26 @@ def friend_degree_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.degree_stats(adjacency(spark, tables_dir))
 
 
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone's community: people with more friendships among each other than chance would give."""
+    return communities.friend_communities(adjacency(spark, tables_dir))
+
+
+def friend_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of everyone's friends are friends with each other."""
+    return network.friend_triangles(adjacency(spark, tables_dir))
+
+
+def friend_reach_by_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many people each owner reaches over one to four links."""
+    return network.reach_by_hops(adjacency(spark, tables_dir), 4)
+
+
+def member_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often someone who keeps following links comes across each person."""
+    return network.influence(adjacency(spark, tables_dir))
+
+
 def candidate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per member: number of candidates, paths to them and the best score."""
     return graph.candidate_counts(graph.friend_candidates(adjacency(spark, tables_dir)))
@@ -299,3 +319,11 @@ SELECT line, CASE WHEN len(f) = 0 THEN 'blank' WHEN len(f) = 1 THEN 'one_field'
                   WHEN n_ids = 0 THEN 'no_friends' WHEN n_nonempty > n_ids THEN 'bad_id' END AS reason
 FROM c WHERE reason IS NOT NULL
 """
+FRIEND_TRIANGLES_SQL = "WITH " + ADJACENCY_CTES + r""",
+near AS (SELECT owner AS u, id AS v FROM entries WHERE owner <> id UNION SELECT id, owner FROM entries WHERE owner <> id),
+closed AS (SELECT a.u, count(*) // 2 AS triangles FROM near a JOIN near b ON b.u = a.v JOIN near c ON c.u = a.u AND c.v = b.v
+           GROUP BY a.u)
+SELECT u AS user_id, count(*)::BIGINT AS friends, coalesce(any_value(triangles), 0)::BIGINT AS triangles,
+       CASE WHEN count(*) > 1 THEN coalesce(any_value(triangles), 0) / (count(*) * (count(*) - 1) / 2) END AS clustering
+FROM near LEFT JOIN closed USING (u) GROUP BY u
+"""
