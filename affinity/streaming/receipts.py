@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from affinity.operators import baskets as ops
 from affinity.operators import receipts as rc
-from affinity.streaming.tables import BatchLog, SnapshotTable, run_to_completion
+from affinity.streaming.tables import BatchLog, KeyedTable, SnapshotTable, run_to_completion
 
 LEDGER_SCHEMA = "receipt_id bigint, ingested_at timestamp"
 ITEM_SCHEMA = "item string, support bigint"
@@ -32,9 +32,10 @@ RULE_SCHEMA = ("rule string, antecedent array<string>, consequent string, suppor
                "rank bigint")
 
 
-def _add_counts(previous: DataFrame, increments: DataFrame, keys: list[str]) -> DataFrame:
-    return (previous.unionByName(increments).groupBy(*keys)
-            .agg(F.sum("support").cast("bigint").alias("support")))
+def _add_counts(table: KeyedTable, batch_id: int, increments: DataFrame, keys: list[str]) -> None:
+    """Add a batch's counts to the buckets of ``table`` that hold their keys."""
+    table.update(batch_id, increments, lambda previous: previous.unionByName(increments).groupBy(*keys)
+                 .agg(F.sum("support").cast("bigint").alias("support")))
 
 
 def utc_day(at: Column) -> Column:
@@ -69,9 +70,9 @@ class ReceiptTotals:
     """The durable tables one receipt stream maintains."""
 
     ledger: BatchLog
-    items: SnapshotTable
-    pairs: SnapshotTable
-    daily: SnapshotTable
+    items: KeyedTable
+    pairs: KeyedTable
+    daily: KeyedTable
     final_days: SnapshotTable
     uploads: BatchLog
     top_rules: SnapshotTable
@@ -79,9 +80,9 @@ class ReceiptTotals:
     @classmethod
     def at(cls, spark: SparkSession, base: str) -> "ReceiptTotals":
         return cls(BatchLog(spark, f"{base}/ledger", LEDGER_SCHEMA),
-                   SnapshotTable(spark, f"{base}/items", ITEM_SCHEMA),
-                   SnapshotTable(spark, f"{base}/pairs", PAIR_SCHEMA),
-                   SnapshotTable(spark, f"{base}/daily", DAILY_SCHEMA),
+                   KeyedTable(spark, f"{base}/items", ITEM_SCHEMA, "item"),
+                   KeyedTable(spark, f"{base}/pairs", PAIR_SCHEMA, "item_a"),
+                   KeyedTable(spark, f"{base}/daily", DAILY_SCHEMA, "day"),
                    SnapshotTable(spark, f"{base}/final_days", FINAL_DAYS_SCHEMA),
                    BatchLog(spark, f"{base}/uploads", "latest bigint"),
                    SnapshotTable(spark, f"{base}/top_rules", RULE_SCHEMA))
@@ -108,17 +109,17 @@ class ReceiptTotals:
                    .where(F.col("items").isNotNull() & (F.size("items") > 0)))
         if "items" in tables or "top_rules" in tables:
             increments = ops.item_counts(baskets)
-            self.items.commit(batch_id, _add_counts(self.items.read(before=batch_id), increments, ["item"]))
+            _add_counts(self.items, batch_id, increments, ["item"])
         if "pairs" in tables or "top_rules" in tables:
             pair_inc = all_pairs(baskets).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
-            self.pairs.commit(batch_id, _add_counts(self.pairs.read(before=batch_id), pair_inc, ["item_a", "item_b"]))
+            _add_counts(self.pairs, batch_id, pair_inc, ["item_a", "item_b"])
         if "daily" in tables:
             on_time = baskets.where(~rc.is_late(F.col("checkout_at"), F.col("ingested_at")))
             before = self.uploads.read(before=batch_id).agg(F.max("latest")).first()[0]
             self.uploads.append(batch_id, batch.agg(F.max(F.unix_micros("ingested_at")).alias("latest")))
             by_day = on_time.select(utc_day(F.col("checkout_at")).alias("day"), "items")
             day_inc = ops.item_counts(by_day.where(~is_final(F.col("day"), before)), ["day"])
-            self.daily.commit(batch_id, _add_counts(self.daily.read(before=batch_id), day_inc, ["day", "item"]))
+            _add_counts(self.daily, batch_id, day_inc, ["day", "item"])
             latest = self.uploads.read().agg(F.max("latest")).first()[0]
             self.final_days.commit(batch_id, self.daily.read().where(is_final(F.col("day"), latest))
                                    .groupBy("day").agg(F.sum("support").alias("support")))

@@ -200,3 +200,25 @@ def test_support_merge_leaves_its_batches_to_the_stream_checkpoint(spark, tmp_pa
     monkeypatch.setattr(streams, "fresh_path", lambda spark, name: str(tmp_path / "base"))
     assert streams.support_tables_merge(spark, f"{data_root}/sf0.001").where("kind = 'item'").count() > 0
     assert (tmp_path / "base/checkpoint/commits/0").exists()
+
+
+def test_small_batches_write_only_their_buckets(spark, tmp_path):
+    from affinity.streaming.tables import KeyedTable
+    table = KeyedTable(spark, str(tmp_path / "t"), "k bigint, n bigint", "k")
+    frame = lambda *rows: spark.createDataFrame(rows, "k bigint, n bigint")
+
+    def put(batch_id, *new):
+        keys = frame(*new).select("k")
+        table.update(batch_id, keys, lambda old: old.join(keys, "k", "left_anti").unionByName(frame(*new)))
+
+    put(0, *[(i, 0) for i in range(500)])
+    before = table._folders(None)
+    put(1, (7, 1), (900, 1))
+    put(1, (7, 1), (900, 1))
+    after = table._folders(None)
+    assert len(before) == table.BUCKETS and 1 <= sum(before[b] != after[b] for b in before) <= 2
+    assert rows(table.read()) == sorted([(i, int(i == 7)) for i in range(500)] + [(900, 1)], key=repr)
+    assert rows(table.read(before=1)) == sorted([(i, 0) for i in range(500)], key=repr)
+    everyone = table.read().select("k")
+    table.update(2, everyone, lambda old: old.limit(0))
+    assert table.read().count() == 0 and table.read(before=2).count() == 501
