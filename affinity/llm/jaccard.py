@@ -5,12 +5,15 @@ least m of their first (n - ceil(t n) + m) shingles, for any m. Every document p
 m (and with it the length of its prefix) that its estimated candidates make cheapest;
 a pair is a candidate if it shares as many prefix shingles as the smaller of both m.
 Rare shingles come first, so passages that many documents share stay out of prefixes.
+Prefixes are told apart by the size of their sets: documents too unequal in size to be
+similar don't meet, however many rare shingles they share by chance.
 
 Equal shingle sets form one class with one representative. Only classes are joined.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -116,6 +119,15 @@ def choose_prefix(ordered_cost: np.ndarray, percent: int) -> tuple[int, int]:
     return matches, base + matches - 1
 
 
+def size_zones(size: int, percent: int) -> set[int]:
+    """One or two size classes of a set; any two sets whose sizes allow for similarity have one in common.
+
+    Classes are four times as wide as the largest allowed ratio, so a quarter of all sets have two.
+    """
+    width = 4 * math.log(100 / percent) or 1.0
+    return {math.floor(math.log(n) / width) for n in (size, size * 100 / percent)}
+
+
 def _signatures(words: int, percent: int, frequent):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, documents = frequent.value
@@ -135,7 +147,8 @@ def _signatures(words: int, percent: int, frequent):
                 bins = np.bincount((shingles % np.uint64(BINS)).astype(np.int64), minlength=BINS)
                 with np.errstate(over="ignore"):
                     key = [int(k) for k in np.array([shingles.sum(), _mixed(shingles ^ _MIX).sum()]).view(np.int64)]
-                rows.append((doc_id, len(shingles), *key, matches, shingles[order[:length]].view(np.int64),
+                prefix = [_mixed(shingles[order[:length]] ^ np.uint64(zone + 1)) for zone in size_zones(len(shingles), percent)]
+                rows.append((doc_id, len(shingles), *key, matches, np.concatenate(prefix).view(np.int64),
                              bins.astype(np.uint8).tobytes() if bins.max() < 256 else None))
             names = ["doc_id", "n_shingles", "key_a", "key_b", "matches", "prefix", "bins"]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary()]
@@ -211,14 +224,16 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, words: int, percent: i
     classes.select("rep", "n_shingles", "matches", "prefix", "bins").write.parquet(classes_path)
     classes = spark.read.parquet(classes_path)
 
-    entries = classes.select("rep", F.explode("prefix").alias("shingle"))
+    entries = classes.select("rep", "n_shingles", F.explode("prefix").alias("shingle"))
     # Copies share most of their prefixes: of shingles held by the same documents, one stands for all.
     holders = (entries.groupBy("shingle")
                .agg(F.count(F.lit(1)).alias("n"), F.min("rep").alias("first"), F.max("rep").alias("last"),
-                    F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("holders")).where("n > 1")
+                    F.sum(F.xxhash64("rep").cast("decimal(38,0)")).alias("holders"),
+                    F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
+               .where((F.col("n") > 2) | (F.col("n") == 2) & (F.col("smallest") * 100 >= percent * F.col("largest")))
                .groupBy("n", "first", "last", "holders")
                .agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).cast("int").alias("weight")))
-    live = cut_lineage(entries.join(holders.select("shingle", "n", "weight"), "shingle"))
+    live = cut_lineage(entries.drop("n_shingles").join(holders.select("shingle", "n", "weight"), "shingle"))
     per_class = (live.groupBy(F.col("rep").alias("_rep"))
                  .agg(F.collect_list(F.struct("shingle", "weight")).alias("listed"))
                  .select("_rep", F.col("listed.shingle").alias("shared"), F.col("listed.weight").alias("weights")))
