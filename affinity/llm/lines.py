@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from affinity.session import cut_lineage
+from affinity.llm.columns import unused
+from affinity.session import cut_lineage, small_enough_to_broadcast
 
 # Distinct sites that make a line of one or two words boilerplate.
 MIN_SITES = 10
 # The same for longer lines, by their least number of words: sentences and passages.
 SENTENCE, SENTENCE_SITES = 3, 5
 PASSAGE, PASSAGE_SITES = 51, 3
+# Among very many sites a line needs at least this share of them.
+SITE_SHARE = 0.0001
 # Characters that count as a word at least, for scripts without spaces.
 WORD_LENGTH = 10
 # Size of the sketches: 2**12 registers, a standard error of 1.6 %.
@@ -39,6 +42,11 @@ def sites_needed(line: Column, min_sites: int = MIN_SITES) -> Column:
             .when(words >= SENTENCE, min(SENTENCE_SITES, min_sites)).otherwise(min_sites))
 
 
+def _few(found: DataFrame) -> DataFrame:
+    """Lines that were found, marked for broadcast when few, so that the corpus's lines aren't dealt by their hash."""
+    return F.broadcast(found) if small_enough_to_broadcast(found) else found
+
+
 def boilerplate_lines(lines: DataFrame) -> DataFrame:
     """(line, keeper) of the line hashes found on at least ``needed`` distinct sites.
 
@@ -52,7 +60,7 @@ def boilerplate_lines(lines: DataFrame) -> DataFrame:
     spread = cut_lineage(spread)
     clear = spread.where(F.col("sites") > F.col("needed") * (1 + NEAR)).select("line", "keeper")
     near = spread.where(F.col("sites") <= F.col("needed") * (1 + NEAR)).select("line", "keeper", "needed")
-    exact = (lines.select("line", "site").join(near.select("line"), "line", "left_semi").distinct()
+    exact = (lines.select("line", "site").join(_few(near.select("line")), "line", "left_semi").distinct()
              .groupBy("line").agg(F.count("site").alias("sites")))
     return clear.unionByName(near.join(exact, "line").where(F.col("sites") >= F.col("needed")).select("line", "keeper"))
 
@@ -67,18 +75,20 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     kept as they are; an own column n_removed_lines is replaced. ``min_sites`` holds for
     lines of one or two words; sentences and passages need fewer sites.
     """
+    n_sites = docs.agg(F.approx_count_distinct(site)).first()[0]
+    needed = F.greatest(sites_needed(F.col("line"), min_sites), F.lit(int(n_sites * SITE_SHARE)))
     lines = (docs.select("doc_id", F.col(site).cast("string").alias("site"),
                          F.explode(F.split("text", "\n")).alias("line"))
              .select("doc_id", "site", bare(F.col("line")).alias("line")).where("line <> ''")
-             .select("doc_id", "site", F.xxhash64("line").alias("line"), sites_needed(F.col("line"), min_sites).alias("needed")))
+             .select("doc_id", "site", F.xxhash64("line").alias("line"), needed.alias("needed")))
     found = cut_lineage(boilerplate_lines(lines))
-    bad = (lines.join(found, "line").where(F.col("doc_id") != F.col("keeper"))
-           .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("_bad")))
+    holder, bad, kept = unused(docs, "holder", "bad", "kept")
+    removed = (lines.join(_few(found), "line").where(F.col("doc_id") != F.col("keeper"))
+               .groupBy(F.col("doc_id").alias(holder)).agg(F.collect_set("line").alias(bad)))
     split = F.split("text", "\n")
-    kept = F.filter(split, lambda line: ~F.array_contains("_bad", F.xxhash64(bare(line))) | (bare(line) == ""))
-    joined = docs.join(bad, F.col("doc_id") == F.col("_doc_id"), "left")
-    cleaned = joined.withColumn("_kept", F.when(F.col("_bad").isNotNull(), kept))
-    return (cleaned.withColumn("n_removed_lines", F.when(F.col("_kept").isNull(), 0)
-                               .otherwise(F.size(split) - F.size("_kept")))
-            .withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")))
-            .drop("_doc_id", "_bad", "_kept"))
+    good = F.filter(split, lambda line: ~F.array_contains(bad, F.xxhash64(bare(line))) | (bare(line) == ""))
+    joined = docs.join(removed, F.col("doc_id") == F.col(holder), "left")
+    cleaned = joined.withColumn(kept, F.when(F.col(bad).isNotNull(), good))
+    return (cleaned.withColumn("n_removed_lines", F.when(F.col(kept).isNull(), 0).otherwise(F.size(split) - F.size(kept)))
+            .withColumn("text", F.when(F.col(kept).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+            .drop(holder, bad, kept))
