@@ -224,7 +224,10 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, words: int, percent: i
     classes.select("rep", "n_shingles", "matches", "prefix", "bins").write.parquet(classes_path)
     classes = spark.read.parquet(classes_path)
 
-    entries = classes.select("rep", "n_shingles", F.explode("prefix").alias("shingle"))
+    # Dealt once, both for finding the holders of each shingle and for the join with what was found: the
+    # plans of both agree, as the join would add this very filter.
+    entries = (classes.select("rep", "n_shingles", F.explode("prefix").alias("shingle")).where("shingle is not null")
+               .repartition("shingle"))
     # Copies share most of their prefixes: of shingles held by the same documents, one stands for all.
     holders = (entries.groupBy("shingle")
                .agg(F.count(F.lit(1)).alias("n"), F.min("rep").alias("first"), F.max("rep").alias("last"),
@@ -233,7 +236,8 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, words: int, percent: i
                .where((F.col("n") > 2) | (F.col("n") == 2) & (F.col("smallest") * 100 >= percent * F.col("largest")))
                .groupBy("n", "first", "last", "holders")
                .agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).cast("int").alias("weight")))
-    live = cut_lineage(entries.drop("n_shingles").join(holders.select("shingle", "n", "weight"), "shingle"))
+    live = cut_lineage(entries.join(holders.select("shingle", "n", "weight"), "shingle"))
+    live = live.drop("n_shingles")
     per_class = (live.groupBy(F.col("rep").alias("_rep"))
                  .agg(F.collect_list(F.struct("shingle", "weight")).alias("listed"))
                  .select("_rep", F.col("listed.shingle").alias("shared"), F.col("listed.weight").alias("weights")))
