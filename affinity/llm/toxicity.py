@@ -6,8 +6,10 @@ ordinary labelled texts, predict each letter from all letters before it. What a
 not seen is left to shared back-off counts: in how many distinct words of *all* documents
 a beginning goes on with that letter.
 
-A text is scored by the evidence of its words that are far likelier in toxic texts,
-normalised by the length of the text.
+A text is scored by comparing its log-likelihoods as a toxic and as an ordinary text,
+normalised by length. Even a toxic text speaks mostly like any other: read as toxic, each
+of its words comes from the ordinary model or, at a cost, from the toxic one, whichever
+makes it likelier. Read as ordinary, all words come from the ordinary model.
 """
 
 from __future__ import annotations
@@ -27,14 +29,12 @@ from affinity.session import cut_lineage, small_enough_to_broadcast
 # Longer runs of letters are read as several expressions of this many.
 LETTERS = 12
 EXPRESSION = re.compile(r"[^\W\d_]{1,%d}" % LETTERS)
-DISCOUNT = 0.75
-# Beginnings seen less often in labelled texts are left to the shared counts; only those
-# seen as often in toxic texts can be evidence.
-MIN_COUNT = 3
+# What the shared counts receive of each count. Words of one or two texts leave them everything.
+DISCOUNT = 2.5
 # Up to this many beginnings are weighed on the driver, more of them in Spark.
 DRIVER_BEGINNINGS = 500_000
-# Log likelihood ratio (toxic over ordinary) up to which a word counts as neutral.
-NEUTRAL = 3.0
+# Log-likelihoods that a word of the toxic model may cost; the one that calibrates best is used.
+COSTS = (2.0, 3.0, 4.0, 5.0)
 # Words added to the length of every text, so that one word alone does not decide.
 EXTRA_WORDS = 20
 # Labelled rows used to fit the two class models and the calibration.
@@ -78,7 +78,7 @@ def _find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per beginning of (text, toxic) rows: how often toxic and ordinary texts have it."""
+    """Per beginning of (text, toxic) rows: how many words it has in toxic and in ordinary texts, each counted once a text."""
     counts = Counter(), Counter()
 
     def report() -> pa.RecordBatch:
@@ -97,7 +97,7 @@ def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         for text, toxic in zip(batch.column(0), batch.column(1)):
-            counts[toxic.as_py() > 0].update(expressions(text.as_py()))
+            counts[toxic.as_py() > 0].update(set(expressions(text.as_py())))
             if len(counts[0]) + len(counts[1]) >= CHUNK:
                 yield report()
     if counts[0] or counts[1]:
@@ -142,9 +142,9 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def log_ratios(before: np.ndarray, place: np.ndarray, classes: list[tuple[np.ndarray, np.ndarray]],
                n_words: np.ndarray) -> np.ndarray:
-    """Highest log p(toxic) - log p(ordinary) of each beginning and those before it.
+    """log p(toxic) - log p(ordinary), at least the lowest cost, of words whose longest known beginning is each of these.
 
-    A stem keeps its evidence so, whether or not a class has seen the form that follows.
+    How such a word goes on says nothing for either class, so unseen forms keep the evidence of their stem.
     ``before`` is the index of the beginning one letter shorter. ``classes`` has, for toxic
     and ordinary texts, each beginning's count and the discounted counts of all that go on
     from it. ``n_words`` are the shared counts.
@@ -155,19 +155,18 @@ def log_ratios(before: np.ndarray, place: np.ndarray, classes: list[tuple[np.nda
         seen = np.maximum(counts, 1)
         left = np.where(counts > 0, 1 - passed_on / seen, 1.0)
         step += sign * np.log(np.maximum(counts - DISCOUNT, 0) / seen[before] + left[before] * shared)
-    ratios, highest = np.zeros(len(before)), np.zeros(len(before))
+    ratios = np.zeros(len(before))
     for at in range(1, LETTERS + 2):
         here = np.flatnonzero(place == at)
         ratios[here] = ratios[before[here]] + step[here]
-        highest[here] = np.maximum(highest[before[here]], ratios[here])
-    return highest
+    return np.maximum(ratios, COSTS[0])
 
 
-def strong_beginnings(evidence: DataFrame, words: DataFrame) -> DataFrame:
-    """(beginning, ratio) beyond neutral: what ``log_ratios`` gives, worked out in Spark for any number of beginnings."""
+def log_ratios_in_spark(table: DataFrame, words: DataFrame) -> DataFrame:
+    """(beginning, ratio) as ``log_ratios`` gives them, for any number of beginnings; those that say the same as the one before are left out."""
     n_words = words.mapInArrow(_count_beginnings, "beginning long, n_words long").groupBy("beginning").agg(
         F.sum("n_words").alias("n_words"))
-    table = cut_lineage(evidence.join(n_words, "beginning", "left").fillna(1, "n_words"))
+    table = cut_lineage(table.join(n_words, "beginning", "left").fillna(1, "n_words"))
     classes = (("n_toxic", 1), ("n_ordinary", -1))
     shorter = table.select(
         F.col("beginning").alias("before"), F.col("n_words").alias("words_before"),
@@ -176,42 +175,45 @@ def strong_beginnings(evidence: DataFrame, words: DataFrame) -> DataFrame:
           for n, _ in classes))
     step = sum(sign * F.log(F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) / F.col(f"{n}_seen")
                             + F.col(f"{n}_left") * F.col("n_words") / F.col("words_before")) for n, sign in classes)
-    # Each path leads from a beginning up to a shorter one, with the sum of its steps and the highest sum on
-    # the way down. Joining paths end to end doubles their length, until all start at the empty beginning.
-    paths = (table.where("place > 0").join(shorter, "before")
-             .select("beginning", F.col("before").alias("up"), step.alias("total")).withColumn("high", F.col("total")))
+    # Each path leads from a beginning up to a shorter one, with the sum of its steps. Joining paths end to end
+    # doubles their length, until all start at the empty beginning.
+    paths = table.where("place > 0").join(shorter, "before").select("beginning", F.col("before").alias("up"), step.alias("total"))
     for _ in range((LETTERS + 1).bit_length()):
         paths = cut_lineage(paths)
-        above = paths.select(F.col("beginning").alias("up"), F.col("up").alias("top"), F.col("total").alias("first"),
-                             F.col("high").alias("first_high"))
+        above = paths.select(F.col("beginning").alias("up"), F.col("up").alias("top"), F.col("total").alias("first"))
         longer = paths.where("up <> 0").join(above, "up").select(
-            "beginning", F.col("top").alias("up"), (F.col("first") + F.col("total")).alias("total"),
-            F.greatest("first_high", F.col("first") + F.col("high")).alias("high"))
+            "beginning", F.col("top").alias("up"), (F.col("first") + F.col("total")).alias("total"))
         paths = paths.where("up = 0").unionByName(longer)
-    return paths.where(F.col("high") > NEUTRAL).select("beginning", F.col("high").alias("ratio"))
+    weighed = cut_lineage(table.join(paths.drop("up"), "beginning", "left").select(
+        "beginning", "before", F.greatest(F.coalesce("total", F.lit(0.0)), F.lit(COSTS[0])).alias("ratio")))
+    ratios_before = weighed.select(F.col("beginning").alias("before"), F.col("ratio").alias("ratio_before"))
+    return (weighed.join(ratios_before, "before").where((F.col("ratio") != F.col("ratio_before")) | (F.col("beginning") == 0))
+            .select("beginning", "ratio"))
 
 
 def fit_ratios(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of beginnings and their log ratios, at least all beyond neutral: classes from ``labelled`` (text, toxic), the rest from ``docs``."""
+    """Sorted hashes of beginnings and the log ratios of words that go no further: classes from ``labelled`` (text, toxic), the rest from ``docs``.
+
+    A beginning that says the same as the one before it is left out.
+    """
     spark = docs.sparkSession
+    # Where both classes discount a beginning to nothing, the shared counts decide alone, as for one never seen.
     counted = cut_lineage(
         labelled.select("text", "toxic")
         .mapInArrow(_count_labelled, "beginning long, before long, place long, n_toxic long, n_ordinary long")
         .groupBy("beginning").agg(F.min("before").alias("before"), F.min("place").alias("place"),
                                   F.sum("n_toxic").alias("n_toxic"), F.sum("n_ordinary").alias("n_ordinary"))
-        .where(F.col("n_toxic") + F.col("n_ordinary") >= MIN_COUNT))
+        .where(F.greatest("n_toxic", "n_ordinary") > DISCOUNT))
     discounted = {f"{n}_on": F.sum(F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))) for n in ("n_toxic", "n_ordinary")}
     passed_on = (counted.where("place > 0").groupBy(F.col("before").alias("beginning"))
                  .agg(*(total.alias(name) for name, total in discounted.items())))
-    # A beginning is at least as frequent as what it goes on to, so none is kept without the one before it.
-    evidence = counted.where(F.col("n_toxic") >= MIN_COUNT)
-    table = evidence.join(passed_on, "beginning", "left").fillna(0.0)
+    table = counted.join(passed_on, "beginning", "left").fillna(0.0)
     words = docs.select("text").mapInArrow(_distinct_words, "word string").distinct()
-    if not small_enough_to_broadcast(evidence, DRIVER_BEGINNINGS):
-        strong = strong_beginnings(table, words).toPandas()
-        known = strong["beginning"].to_numpy(np.int64).view(np.uint64)
+    if not small_enough_to_broadcast(counted, DRIVER_BEGINNINGS):
+        weighed = log_ratios_in_spark(table, words).toPandas()
+        known = weighed["beginning"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(known)
-        return known[order], strong["ratio"].to_numpy(float)[order]
+        return known[order], weighed["ratio"].to_numpy(float)[order]
     table = table.toPandas()
     table["beginning"] = table["beginning"].to_numpy(np.int64).view(np.uint64)
     table = table.sort_values("beginning")
@@ -223,39 +225,46 @@ def fit_ratios(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.nda
     n_words = np.zeros(len(known), np.int64)
     n_words[shared["at"].to_numpy(np.int64)] = shared["n_words"].to_numpy(np.int64)
     classes = [(table[n].to_numpy(), table[f"{n}_on"].to_numpy()) for n in ("n_toxic", "n_ordinary")]
-    return known, log_ratios(before, table["place"].to_numpy(), classes, n_words)
+    ratios = log_ratios(before, table["place"].to_numpy(), classes, n_words)
+    telling = (ratios != ratios[before]) | (known == 0)
+    return known[telling], ratios[telling]
 
 
 def word_ratios(words: list[str], known: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """The log ratio of each word: the highest entry of its known beginnings, 0 without any."""
+    """The log ratio of each word, by its longest known beginning; 0 without any."""
     if not len(known):
         return np.zeros(len(words))
     hashes, exists = beginnings(words)
     at, found = _find(known, hashes)
-    return np.where(found & exists, ratios[at], 0.0).max(axis=1)
+    found &= exists
+    longest = found.shape[1] - 1 - found[:, ::-1].argmax(axis=1)
+    return np.where(found.any(axis=1), ratios[at[np.arange(len(words)), longest]], 0.0)
 
 
-def _evidence_column(spark, known: np.ndarray, ratios: np.ndarray):
+def _evidence_column(spark, known: np.ndarray, ratios: np.ndarray, costs: tuple[float, ...]):
+    """Per cost, the difference of a text's two log-likelihoods over the square root of its length."""
     shared = spark.sparkContext.broadcast((known, ratios))
 
-    @F.pandas_udf("double")
+    @F.pandas_udf("array<double>")
     def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        # Evidence beyond neutral of words met before, so that common words are looked up once.
-        excess: dict[str, float] = {}
+        # Ratios beyond the lowest cost (else 0) of words met before, so that common words are looked up once.
+        weights: dict[str, float] = {}
 
-        def score(text: str | None) -> float:
-            words = expressions(text)
+        def compare(text: str | None) -> list[float]:
+            words, telling = expressions(text), []
             for start in range(0, len(words), CHUNK):
-                new = list({w for w in words[start:start + CHUNK] if w not in excess})
+                part = words[start:start + CHUNK]
+                new = list({w for w in part if w not in weights})
                 if new:
-                    excess.update(zip(new, np.maximum(word_ratios(new, *shared.value) - NEUTRAL, 0).tolist()))
-            total = sum(map(excess.__getitem__, words))
-            if len(excess) > 5 * CHUNK:
-                excess.clear()
-            return total / (len(words) + EXTRA_WORDS) ** 0.5
+                    found = word_ratios(new, *shared.value)
+                    weights.update(zip(new, np.where(found > costs[0], found, 0.0).tolist()))
+                telling += filter(None, map(weights.__getitem__, part))
+                if len(weights) > 5 * CHUNK:
+                    weights.clear()
+            return [sum(ratio - cost for ratio in telling if ratio > cost) / (len(words) + EXTRA_WORDS) ** 0.5 for cost in costs]
 
         for texts in batches:
-            yield pd.Series([score(t) for t in texts], dtype="float64")
+            yield pd.Series([compare(t) for t in texts], dtype=object)
 
     return evidence
 
@@ -277,6 +286,19 @@ def fit_logistic(x: np.ndarray, positive: np.ndarray, negative: np.ndarray) -> t
     return float(theta[0]), float(theta[1])
 
 
+def calibrate(bins: pd.DataFrame) -> tuple[float, float, float]:
+    """The cost with the least log loss, and slope and offset of its curve, from (cost, bin, positive, negative)."""
+    fits = []
+    for at, cost in enumerate(COSTS):
+        own = bins[bins["cost"] == at]
+        x, positive, negative = own["bin"].to_numpy() / BINS, own["positive"].to_numpy(), own["negative"].to_numpy()
+        slope, offset = fit_logistic(x, positive, negative)
+        margin = slope * x + offset
+        loss = positive @ np.logaddexp(0, -margin) + negative @ np.logaddexp(0, margin)
+        fits.append((float(loss), cost, slope, offset))
+    return min(fits)[1:]
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """``docs`` with ``score``, the calibrated probability (0 to 1) that a text is toxic.
 
@@ -298,14 +320,15 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX
               .withColumn("calibrates", F.pmod(order, F.lit(5)) == 0))
     texts = docs.select("doc_id", "text")
     train = texts.join(F.broadcast(sample.where("not calibrates")), "doc_id")
-    evidence = _evidence_column(spark, *fit_ratios(texts, train))
+    known, ratios = fit_ratios(texts, train)
 
-    bins = (texts.join(F.broadcast(sample.where("calibrates")), "doc_id")
-            .select(F.round(evidence("text") * BINS).cast("long").alias("bin"), "toxic")
-            .groupBy("bin").agg(F.sum("toxic").alias("positive"), F.sum(1 - F.col("toxic")).alias("negative"))
+    compared = texts.join(F.broadcast(sample.where("calibrates")), "doc_id").select(
+        "toxic", F.posexplode(_evidence_column(spark, known, ratios, COSTS)("text")).alias("cost", "evidence"))
+    bins = (compared.groupBy("cost", F.round(F.col("evidence") * BINS).cast("long").alias("bin"))
+            .agg(F.sum("toxic").alias("positive"), F.sum(1 - F.col("toxic")).alias("negative"))
             .toPandas().astype("float64"))
-    slope, offset = fit_logistic(bins["bin"].to_numpy() / BINS, bins["positive"].to_numpy(), bins["negative"].to_numpy())
-    return docs.withColumn("score", sigmoid(evidence("text") * slope + offset))
+    cost, slope, offset = calibrate(bins)
+    return docs.withColumn("score", sigmoid(_evidence_column(spark, known, ratios, (cost,))("text")[0] * slope + offset))
 
 
 def sigmoid(x: Column) -> Column:
