@@ -210,18 +210,18 @@ def fit_ratios(docs: DataFrame, labelled: DataFrame) -> tuple[np.ndarray, np.nda
     table = counted.join(passed_on, "beginning", "left").fillna(0.0)
     words = docs.select("text").mapInArrow(_distinct_words, "word string").distinct()
     if not small_enough_to_broadcast(counted, DRIVER_BEGINNINGS):
-        weighed = log_ratios_in_spark(table, words).toPandas()
+        weighed = log_ratios_in_spark(table, words).toArrow().to_pandas()
         known = weighed["beginning"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(known)
         return known[order], weighed["ratio"].to_numpy(float)[order]
-    table = table.toPandas()
+    table = table.toArrow().to_pandas()
     table["beginning"] = table["beginning"].to_numpy(np.int64).view(np.uint64)
     table = table.sort_values("beginning")
     known = table["beginning"].to_numpy()
     before, _ = _find(known, table["before"].to_numpy(np.int64).view(np.uint64))
 
     shared = (words.mapInArrow(_count_words(spark.sparkContext.broadcast(known)), "at long, n_words long")
-              .groupBy("at").agg(F.sum("n_words").alias("n_words")).toPandas())
+              .groupBy("at").agg(F.sum("n_words").alias("n_words")).toArrow().to_pandas())
     n_words = np.zeros(len(known), np.int64)
     n_words[shared["at"].to_numpy(np.int64)] = shared["n_words"].to_numpy(np.int64)
     classes = [(table[n].to_numpy(), table[f"{n}_on"].to_numpy()) for n in ("n_toxic", "n_ordinary")]
