@@ -222,3 +222,9 @@ def test_small_batches_write_only_their_buckets(spark, tmp_path):
     everyone = table.read().select("k")
     table.update(2, everyone, lambda old: old.limit(0))
     assert table.read().count() == 0 and table.read(before=2).count() == 501
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, tmp_path, data_root):
+    events = spark.read.parquet(f"{data_root}/sf0.001/link_events.parquet")
+    events.repartition(3).write.parquet(str(tmp_path / "link_events.parquet"))
+    assert rows(streams.link_event_dedup_stream(spark, str(tmp_path))) == rows(events.distinct())
