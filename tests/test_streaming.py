@@ -228,3 +228,5 @@ def test_tables_stored_as_folders_are_streamed_whole(spark, tmp_path, data_root)
     events = spark.read.parquet(f"{data_root}/sf0.001/link_events.parquet")
     events.repartition(3).write.parquet(str(tmp_path / "link_events.parquet"))
     assert rows(streams.link_event_dedup_stream(spark, str(tmp_path))) == rows(events.distinct())
+    bursts = rows(streams.link_burst_sessions(spark, f"{data_root}/sf0.001"))
+    assert bursts and rows(streams.link_burst_sessions(spark, str(tmp_path))) == bursts
