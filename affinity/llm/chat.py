@@ -14,7 +14,7 @@ again on reading.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
+# Characters encoded at once, as encodings take far more memory than their texts.
+ENCODED_CHARS = 1_000_000
 FORMATTED = "text string, input_ids array<int>, loss_mask array<tinyint>, loss_spans array<struct<start:int,stop:int>>"
 
 
@@ -71,6 +73,19 @@ def mask_tokens(offsets: np.ndarray, spans: list[tuple[int, int]]) -> tuple[np.n
     return mask, covered
 
 
+def portions(rendered: Iterable[tuple[str, list]], chars: int = ENCODED_CHARS) -> Iterator[list[tuple[str, list]]]:
+    """Consecutive rendered conversations, each portion closed once it holds ``chars`` characters."""
+    portion, held = [], 0
+    for item in rendered:
+        portion.append(item)
+        held += len(item[0])
+        if held >= chars:
+            yield portion
+            portion, held = [], 0
+    if portion:
+        yield portion
+
+
 def format_conversations(conversations: DataFrame, tokenizer_path: str, trained_role: str = "assistant") -> DataFrame:
     """One row per conv_id: text, input_ids, loss_mask (1 on tokens of ``trained_role``'s texts) and loss_spans.
 
@@ -87,13 +102,13 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str, trained_
     def formatted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokenizer = chat_tokenizer(spec.value)
         for batch in batches:
-            rendered = [render([(t["role"], t["text"]) for t in turns], trained_role) for turns in batch]
-            rows = []
-            for (text, spans), encoded in zip(rendered, tokenizer.encode_batch([r[0] for r in rendered],
-                                                                               add_special_tokens=False)):
-                mask, covered = mask_tokens(np.array(encoded.offsets).reshape(-1, 2), spans)
-                rows.append((text, encoded.ids, mask, covered))
-            yield pd.DataFrame(rows, columns=["text", "input_ids", "loss_mask", "loss_spans"])
+            for portion in portions(render([(t["role"], t["text"]) for t in turns], trained_role) for turns in batch):
+                rows = []
+                for (text, spans), encoded in zip(portion, tokenizer.encode_batch([r[0] for r in portion],
+                                                                                  add_special_tokens=False)):
+                    mask, covered = mask_tokens(np.array(encoded.offsets).reshape(-1, 2), spans)
+                    rows.append((text, np.array(encoded.ids, np.int32), mask, covered))
+                yield pd.DataFrame(rows, columns=["text", "input_ids", "loss_mask", "loss_spans"])
 
     turn = F.struct("turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
     return (conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))

@@ -58,6 +58,22 @@ def test_chat_masks_cover_each_trained_text_once(spark):
     assert rows(chat.conversation_digests(chat.format_conversations(table.limit(0), path))) == []
 
 
+def test_chats_are_encoded_in_portions_of_bounded_length():
+    rendered = [("x" * n, []) for n in (3, 4, 20, 0, 1, 9, 2)]
+    parts = list(chat.portions(iter(rendered), chars=10))
+    assert [r for part in parts for r in part] == rendered
+    assert all(sum(len(text) for text, _ in part[:-1]) < 10 for part in parts) and len(parts) == 3
+
+
+def test_many_chats_keep_their_rows_across_portions(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up turns, about three million characters in one batch.
+    table = spark.range(300).coalesce(1).selectExpr("id AS conv_id", "0L AS turn", "'assistant' AS role",
+                                                    "repeat(concat('word ', id, ' '), 1000) AS text")
+    read = chat.conversation_digests(chat.format_conversations(table, path)).select("conv_id", "loss_sha256")
+    assert rows(read) == rows(table.select("conv_id", F.sha2("text", 256)))
+
+
 def test_neighbours_recall_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD", 300)
     picker = np.random.default_rng(5)
