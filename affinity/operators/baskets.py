@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from affinity.operators.combinations import frequent_combinations
 from affinity.session import checked_broadcast, small_enough_to_broadcast
 
 DEFAULT_MIN_SUPPORT = 100
@@ -152,7 +153,8 @@ def candidate_pairs(item_baskets: DataFrame, by: Sequence[str] = ()) -> DataFram
 def frequent_pairs(item_baskets: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
                    by: Sequence[str] = ()) -> DataFrame:
     """``(by..., item_a, item_b, support)`` for pairs at or above ``min_support``."""
-    counted = count_itemsets(pair_occurrences(item_baskets, by), min_support, by)
+    _check(min_support, "min_support")
+    counted = frequent_combinations(item_baskets, 2, min_support, by)
     return _split_itemset(counted, ["item_a", "item_b"], by, ["support"])
 
 
@@ -209,9 +211,19 @@ def candidate_triples(item_baskets: DataFrame, pairs: DataFrame, by: Sequence[st
 
 def frequent_triples(item_baskets: DataFrame, pairs: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
                      by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., item_a, item_b, item_c, support)`` at or above ``min_support``."""
-    counted = count_itemsets(triple_candidates(item_baskets, pairs, by), min_support, by)
-    return _split_itemset(counted, ["item_a", "item_b", "item_c"], by, ["support"])
+    """``(by..., item_a, item_b, item_c, support)`` at or above ``min_support``, all three sub-pairs being in ``pairs``.
+
+    All occurrences of a triple have the same sub-pairs, so these are looked up
+    once per frequent triple and not at each occurrence.
+    """
+    _check(min_support, "min_support")
+    names = ["item_a", "item_b", "item_c"]
+    triples = _split_itemset(frequent_combinations(item_baskets, 3, min_support, by), names, by, ["support"])
+    known = checked_broadcast(pairs.select(*_cols(by), "item_a", "item_b"))
+    for first, second in (("item_a", "item_b"), ("item_b", "item_c"), ("item_a", "item_c")):
+        triples = triples.join(known.select(*_cols(by), F.col("item_a").alias(first), F.col("item_b").alias(second)),
+                               [*_cols(by), first, second], "left_semi")
+    return triples.select(*_cols(by), *names, "support")
 
 
 # ---------------------------------------------------------------------------

@@ -187,3 +187,28 @@ def test_all_sizes_paths_agree(spark):
     in_row4 = itemsets.occurrences_in_row(ib, {2: pairs, 3: triples}, 4)
     assert rows(in_row4, "basket_id", "pos", "itemset") == rows(joined4, "basket_id", "pos", "itemset")
     assert in_row4.count() > 0
+
+
+def test_combinations_are_counted_right_beyond_what_is_held_at_once(monkeypatch):
+    import numpy as np
+    from affinity.operators import combinations
+    monkeypatch.setattr(combinations, "HELD", 50)
+    picker = np.random.default_rng(5)
+    sizes, expected, tally = picker.integers(0, 12, 300), Counter(), combinations.Tally()
+    for n in sizes:
+        row = np.sort(picker.integers(0, 9, n))
+        expected.update(int(a) << 32 | int(b) for a, b in itertools.combinations(row, 2))
+        for numbers in combinations.later_pairs(row, np.full(n, n)):
+            tally.add(numbers)
+    numbers, counts = tally.at_least(100)
+    assert dict(zip(numbers.tolist(), counts.tolist())) == {k: n for k, n in expected.items() if n >= 100}
+
+
+def test_triples_are_counted_without_a_row_per_triple(spark):
+    b = make(spark, [" ".join(f"i{k:02d}" for k in range(n, n + 40)) for n in range(3)])
+    ib = ops.frequent_item_baskets(ops.with_basket_ids(b), ops.item_counts(b))
+    pairs = ops.frequent_pairs(ib, 3)
+    triples = ops.frequent_triples(ib, pairs, 3)
+    assert triples.count() == 38 * 37 * 36 // 6
+    # No grouping by a whole triple: its candidates would all be written to disk.
+    assert "keys=[itemset" not in triples._jdf.queryExecution().toString()
