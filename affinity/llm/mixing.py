@@ -24,48 +24,58 @@ DRIVER_CELLS = 500_000
 # Exponents that flatten observed shares: 1 keeps them, 0 makes them equal.
 TEMPERATURES = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 NONE = "(none)"
-# Topics learned where none are given, texts that they are learned from, their least number of words, and hashed words.
+# Topics learned where none are given, least number of words of texts that they are learned from, and hashed words.
 TOPICS = 12
-TOPIC_SAMPLE = 20_000
 TOPIC_WORDS = 20
 TOPIC_FEATURES = 512
 
 
-def _word_counts(text: Column) -> Column:
+def _words(text: Column) -> Column:
     """Lower-cased words of a text, for hashing into counts: a split at single spaces needs no pattern matching."""
     return F.split(F.lower(F.coalesce(text, F.lit(""))), " ")
 
 
-def learn_topics(docs: DataFrame, n_topics: int = TOPICS, seed: int = 17) -> PipelineModel | None:
-    """Topics as clusters of hashed word counts of equal length, from at most about ``TOPIC_SAMPLE`` of ``docs(text)``.
+def count_words(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with the hashed word counts of each text, and the name of their column."""
+    words, counts = unused(docs, "words", "word_counts")
+    hashing = HashingTF(inputCol=words, outputCol=counts, numFeatures=TOPIC_FEATURES)
+    return hashing.transform(docs.withColumn(words, _words(F.col("text")))).drop(words), counts
 
-    The sample goes by a hash of the text, so it doesn't depend on the order of rows. None
-    when fewer than ten texts a topic use different words: too few to tell topics apart.
+
+def learn_topics(docs: DataFrame, n_topics: int = TOPICS, seed: int = 17, counts: str | None = None) -> PipelineModel | None:
+    """Topics as clusters of hashed word counts of equal length, from all texts of ``docs(text)`` with ``TOPIC_WORDS`` words.
+
+    ``counts`` names the column of ``count_words`` where there is one. None when fewer than
+    ten texts a topic use different words: too few to tell topics apart.
     """
-    share = min(1.0, TOPIC_SAMPLE / max(docs.count(), 1))
-    chosen = docs.select("text").where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = chosen.select(_word_counts(F.col("text")).alias("words")).where(F.size("words") >= TOPIC_WORDS).persist()
-    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=TOPIC_FEATURES)
-    even = Normalizer(inputCol="counts", outputCol="even")
+    if counts is None:
+        docs, counts = count_words(docs)
+    texts = docs.where(F.size(_words(F.col("text"))) >= TOPIC_WORDS)
+    kinds = texts.select(F.xxhash64(F.array_sort(F.array_distinct(_words(F.col("text"))))).alias("kind"))
+    enough = 10 * n_topics
+    # The first texts mostly show that there are enough kinds; only if they don't, all are looked at.
+    if all(some.distinct().count() < enough for some in (kinds.limit(5 * enough), kinds)):
+        return None
+    even = Normalizer(inputCol=counts, outputCol="even")
     clusters = KMeans(featuresCol="even", predictionCol="cluster", k=n_topics, seed=seed, maxIter=10)
-    varied = sample.select(F.array_sort(F.array_distinct("words"))).distinct().count() >= 10 * n_topics
-    model = Pipeline(stages=[counts, even, clusters]).fit(sample) if varied else None
-    sample.unpersist()
-    return model
+    return Pipeline(stages=[even, clusters]).fit(texts.select(counts))
+
 
+def assign_topics(docs: DataFrame, model: PipelineModel | None, counts: str | None = None) -> DataFrame:
+    """``docs`` with ``topic``, the cluster nearest to each text; null for texts without words, and without a model.
 
-def assign_topics(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """``docs`` with ``topic``, the cluster nearest to each text; null for texts without words, and without a model."""
+    ``counts`` names the column of ``count_words`` where there is one; it is left out of the result.
+    """
     if model is None:
-        return docs.withColumn("topic", F.lit(None).cast("string"))
-    words, counts, even, cluster = unused(docs, "words", "counts", "even", "cluster")
-    hashed, scaled, clusters = (stage.copy() for stage in model.stages)
-    hashed.setInputCol(words).setOutputCol(counts)
+        return docs.withColumn("topic", F.lit(None).cast("string")).drop(*filter(None, [counts]))
+    if counts is None:
+        docs, counts = count_words(docs)
+    even, cluster = unused(docs, "even", "cluster")
+    scaled, clusters = (stage.copy() for stage in model.stages)
     scaled.setInputCol(counts).setOutputCol(even)
     clusters.setFeaturesCol(even).setPredictionCol(cluster)
-    placed = clusters.transform(scaled.transform(hashed.transform(docs.withColumn(words, _word_counts(F.col("text"))))))
     topic = F.when(F.col("text").rlike(r"\S"), F.concat(F.lit("topic "), F.col(cluster)))
-    return placed.withColumn("topic", topic).drop(words, counts, even, cluster)
+    return clusters.transform(scaled.transform(docs)).withColumn("topic", topic).drop(counts, even, cluster)
 
 
 def tempered_shares(tokens: pd.Series, temperature: float) -> pd.Series:
@@ -135,12 +145,14 @@ def mix_sources(docs: DataFrame, keep: float = 0.9, temperatures: dict[str, floa
     doc_id is hashed like any other. Own columns n_tokens, probability and sampled are replaced.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
-    given = "topic" in docs.columns
-    sized = docs if given else assign_topics(docs, learn_topics(docs))
-    sized = sized.drop("probability", "sampled").withColumn("n_tokens", words)
-    if not given:
-        # Both totals and verdicts need the topics: writing a text costs less than placing it twice.
-        sized = stored(sized, "documents-with-topics")
+    sized = docs.drop("probability", "sampled")
+    if "topic" in docs.columns:
+        sized = sized.withColumn("n_tokens", words)
+    else:
+        # Every step of learning, the totals and the verdicts need the counts: writing them costs less than counting again.
+        counted, counts = count_words(sized.withColumn("topic", F.lit(None).cast("string")).withColumn("n_tokens", words))
+        counted = stored(counted, "documents-with-word-counts")
+        sized = assign_topics(counted, learn_topics(counted, counts=counts), counts)
     totals = sized.groupBy(*(F.coalesce(F.col(d).cast("string"), F.lit(NONE)).alias(d) for d in DIMENSIONS)).agg(
         F.sum("n_tokens").alias("tokens")).persist()
     for d, given in (targets or {}).items():

@@ -180,6 +180,14 @@ def test_topics_follow_the_words(spark):
     assert placed.where("doc_id = 999").first()["topic"] is None
 
 
+def test_topics_are_learned_from_all_texts(spark):
+    """Made-up texts of 20 numbers each."""
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(20)), lambda n: F.pmod(F.xxhash64("id", n), F.lit(50)))
+    docs = spark.range(25_000).select(F.array_join(numbers.cast("array<string>"), " ").alias("text"))
+    clusters = mixing.learn_topics(docs, n_topics=2).stages[-1]
+    assert sum(clusters.summary.clusterSizes) == 25_000
+
+
 def test_boilerplate_against_plain_counting(spark):
     """Made-up lines of all lengths on any number of sites, in a table whose columns clash with helper names."""
     rng = random.Random(12)
