@@ -214,6 +214,19 @@ def _sets(words: int):
     return sets
 
 
+def sets_of(docs: DataFrame, involved: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``involved``, one row per doc_id.
+
+    Repeated ids are dropped while they still have texts, which take less room in a shuffle than their shingles.
+    """
+    # Most texts without a candidate are left out before any text is moved.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).alias("bucket")
+    needed = (docs.select("doc_id", "text", bucket)
+              .join(F.broadcast(involved.select(bucket).distinct()), "bucket", "left_semi").drop("bucket"))
+    return (needed.join(involved, "doc_id").dropDuplicates(["doc_id"])
+            .mapInArrow(_sets(words), "doc_id long, shingles array<long>"))
+
+
 def similar_pairs(docs: DataFrame, signatures: DataFrame, words: int, percent: int) -> DataFrame:
     """Verified (a, b) of class representatives whose sets are similar but not equal."""
     spark = docs.sparkSession
@@ -255,14 +268,8 @@ def similar_pairs(docs: DataFrame, signatures: DataFrame, words: int, percent: i
         .repartition(*group).sortWithinPartitions(*group, "rep").mapInArrow(_candidates(percent), "a long, b long"))
 
     involved = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
-    # Most texts without a candidate are left out before any text is moved.
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).alias("bucket")
-    needed = (docs.select("doc_id", "text", bucket)
-              .join(F.broadcast(involved.select(bucket).distinct()), "bucket", "left_semi").drop("bucket"))
-    sets = (needed.join(involved, "doc_id")
-            .mapInArrow(_sets(words), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
     sets_path = fresh_path(spark, "shingle-sets")
-    sets.write.parquet(sets_path)
+    sets_of(docs, involved, words).write.parquet(sets_path)
     sets = spark.read.parquet(sets_path)
     both = (candidates.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .withColumn("common", F.size(F.array_intersect("set_a", "set_b"))))

@@ -89,6 +89,14 @@ def test_long_candidate_lists_are_compared_in_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in done.collect()} == {0}
 
 
+def test_shingle_sets_are_not_shuffled_to_drop_repeated_ids(spark):
+    docs = documents(spark, ["a b c d", "a b c d e"])
+    sets = jaccard.sets_of(docs.unionByName(docs), docs.select("doc_id"), 3)
+    assert sorted((r["doc_id"], len(r["shingles"])) for r in sets.collect()) == [(0, 2), (1, 3)]
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("MapInArrow")]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (95, 95)], "a long, b long")
     found = dict(map(tuple, connected_components(links).collect()))
