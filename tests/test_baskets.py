@@ -212,3 +212,28 @@ def test_triples_are_counted_without_a_row_per_triple(spark):
     assert triples.count() == 38 * 37 * 36 // 6
     # No grouping by a whole triple: its candidates would all be written to disk.
     assert "keys=[itemset" not in triples._jdf.queryExecution().toString()
+
+
+def test_sets_of_all_sizes_are_found_across_batches(spark):
+    import numpy as np
+    picker = np.random.default_rng(3)
+    baskets = [[f"i{k}" for k in np.flatnonzero(picker.random(9) < 0.6)] for _ in range(400)]
+    b = spark.createDataFrame([(x,) for x in baskets], "items array<string>")
+    expected = Counter(c for x in baskets for k in range(1, 10) for c in itertools.combinations(x, k))
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    try:
+        for most in (None, 3):
+            found = itemsets.frequent_itemsets_all_sizes(b, 40, most)
+            assert {tuple(r["items"]): r["support"] for r in found.collect()} == {
+                c: n for c, n in expected.items() if n >= 40 and len(c) <= (most or 9)}
+            assert {r["size"] - len(r["items"]) for r in found.collect()} == {0}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+
+
+def test_sets_of_many_items_are_found_without_a_row_per_occurrence(spark):
+    # 3,000 baskets hold 18 items each: 786 million occurrences of 262,000 sets.
+    b = make(spark, [" ".join(f"i{k:02d}" for k in range(18))] * 3000)
+    sets = itemsets.frequent_itemsets_all_sizes(b, 3000)
+    assert sets.groupBy("support").count().collect() == [(3000, 2**18 - 1)]
