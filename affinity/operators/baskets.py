@@ -217,8 +217,22 @@ def frequent_triples(item_baskets: DataFrame, pairs: DataFrame, min_support: int
     once per frequent triple and not at each occurrence.
     """
     _check(min_support, "min_support")
+    return _with_known_pairs(frequent_combinations(item_baskets, [3], min_support, by), pairs, by)
+
+
+def frequent_pairs_and_triples(item_baskets: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
+                               by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """What ``frequent_pairs`` and ``frequent_triples`` give, from baskets that are dealt out once for both."""
+    _check(min_support, "min_support")
+    counted = frequent_combinations(item_baskets, [2, 3], min_support, by).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = _split_itemset(counted.where(F.size("itemset") == 2), ["item_a", "item_b"], by, ["support"])
+    return pairs, _with_known_pairs(counted.where(F.size("itemset") == 3), pairs, by)
+
+
+def _with_known_pairs(counted: DataFrame, pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(by..., item_a, item_b, item_c, support)`` of the triples whose three sub-pairs are in ``pairs``."""
     names = ["item_a", "item_b", "item_c"]
-    triples = _split_itemset(frequent_combinations(item_baskets, [3], min_support, by), names, by, ["support"])
+    triples = _split_itemset(counted, names, by, ["support"])
     known = checked_broadcast(pairs.select(*_cols(by), "item_a", "item_b"))
     for first, second in (("item_a", "item_b"), ("item_b", "item_c"), ("item_a", "item_c")):
         triples = triples.join(known.select(*_cols(by), F.col("item_a").alias(first), F.col("item_b").alias(second)),
@@ -367,8 +381,7 @@ def mine_rules(baskets: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT, n: in
     counts = item_counts(baskets, by).persist(level)
     items = frequent_items(counts, min_support).persist(level)
     item_baskets = frequent_item_baskets(with_basket_ids(baskets), items, by).persist(level)
-    pairs = frequent_pairs(item_baskets, min_support, by).persist(level)
-    triples = frequent_triples(item_baskets, pairs, min_support, by).persist(level)
+    pairs, triples = (found.persist(level) for found in frequent_pairs_and_triples(item_baskets, min_support, by))
     p_rules = pair_rules(pairs, items, by)
     t_rules = triple_rules(triples, pairs, by)
     top_pairs = top_pair_rules(p_rules, n, by).persist(level)

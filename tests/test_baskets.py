@@ -237,3 +237,12 @@ def test_sets_of_many_items_are_found_without_a_row_per_occurrence(spark):
     b = make(spark, [" ".join(f"i{k:02d}" for k in range(18))] * 3000)
     sets = itemsets.frequent_itemsets_all_sizes(b, 3000)
     assert sets.groupBy("support").count().collect() == [(3000, 2**18 - 1)]
+
+
+def test_pairs_and_triples_from_baskets_dealt_once(spark):
+    b = make(spark, ["a b b c d", "a b c c", "b c d d d", "a a b c d", "a e"] * 10)
+    ib = ops.frequent_item_baskets(ops.with_basket_ids(b), ops.item_counts(b))
+    pairs, triples = ops.frequent_pairs_and_triples(ib, 20)
+    assert rows(pairs) == rows(ops.frequent_pairs(ib, 20)) and rows(triples) == rows(ops.frequent_triples(ib, pairs, 20))
+    assert rows(pairs) == sorted((a, c, n) for (a, c), n in Counter(
+        p for line in ["abbcd", "abcc", "bcddd", "aabcd", "ae"] * 10 for p in itertools.combinations(line, 2)).items() if n >= 20)
