@@ -90,3 +90,12 @@ def test_nobody(spark):
     for measure in (network.friend_triangles, network.influence, communities.friend_communities):
         assert measure(nobody).count() == 0
     assert network.reach_by_hops(nobody, 2).count() == 0
+
+
+def test_influence_sends_no_shares_through_the_driver(spark, monkeypatch):
+    sent = []
+    broadcast = network.F.broadcast
+    monkeypatch.setattr(network.F, "broadcast", lambda df: sent.append(df.columns) or broadcast(df))
+    lists = spark.createDataFrame([(1, [2, 3]), (2, [3]), (3, [1]), (4, [1, 5])], "user_id long, friends array<long>")
+    assert network.influence(lists).count() == 5
+    assert not [columns for columns in sent if "influence" in columns]
