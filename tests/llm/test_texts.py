@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 from conftest import rows
@@ -97,6 +98,16 @@ def test_shingle_sets_are_not_shuffled_to_drop_repeated_ids(spark):
     assert "Exchange" not in plan[:plan.index("MapInArrow")]
 
 
+def test_near_copies_are_linked_without_comparing_all_pairs(spark):
+    docs = documents(spark, [" ".join(prose(6, 80) + [f"end{i}"]) for i in range(30)])
+    signatures = docs.select("doc_id", "text").mapInArrow(
+        jaccard._signatures(3, 90, spark.sparkContext.broadcast((np.empty(0, np.uint64), np.empty(0, np.int64)))),
+        "doc_id long, n_shingles long, key_a long, key_b long, matches int, prefix array<long>, bins binary")
+    links = jaccard.similar_pairs(docs, signatures, 3, 90)
+    assert links.count() == 29
+    assert {r["component"] for r in connected_components(links).collect()} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (95, 95)], "a long, b long")
     found = dict(map(tuple, connected_components(links).collect()))
