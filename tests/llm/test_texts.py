@@ -108,6 +108,13 @@ def test_near_copies_are_linked_without_comparing_all_pairs(spark):
     assert {r["component"] for r in connected_components(links).collect()} == {0}
 
 
+def test_documents_without_a_listed_id_are_not_moved(spark):
+    docs = documents(spark, ["a", "b", "c"])
+    listed, others = jaccard.near_ids(docs, docs.where("doc_id = 1").select("doc_id"))
+    assert ([r["text"] for r in listed.collect()], [r["text"] for r in others.orderBy("doc_id").collect()]) == (["b"], ["a", "c"])
+    assert "SortMergeJoin" not in others._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (95, 95)], "a long, b long")
     found = dict(map(tuple, connected_components(links).collect()))
